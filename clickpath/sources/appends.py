@@ -56,6 +56,29 @@ def read_pageview_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table_path)
 
 
+def merge_rows(spark: SparkSession, batch: DataFrame, table_path: str) -> int:
+    """Append the batch's pageviews whose id is not yet in the table; returns the rows added.
+
+    Exact repeats are written once. The anti-join reads only the table
+    partitions of the batch's own dates: ids of a day live in that day's
+    ``view_date`` partition, and a batch spans a handful of dates.
+    """
+    table_path = table_path.rstrip("/")
+    rows = batch.select(*[f.name for f in PAGEVIEWS_SCHEMA.fields]).distinct().withColumn("view_date", F.to_date("created_at"))
+    if _exists(spark, table_path):
+        dates = [r["view_date"] for r in rows.select("view_date").distinct().collect()]
+        present = read_pageview_table(spark, table_path).where(F.col("view_date").isin(dates)).select("view_date", KEY)
+        rows = rows.join(present, ["view_date", KEY], "left_anti")
+    rows = rows.persist()
+    try:
+        added = rows.count()
+        if added:
+            rows.write.mode("append").partitionBy("view_date").parquet(table_path)
+    finally:
+        rows.unpersist()
+    return added
+
+
 def append_batches(spark: SparkSession, deliveries: Sequence[tuple[str, str]], table_path: str) -> int:
     """Merge delivered batches ``(batch_id, path)`` into the table; returns the rows added.
 
@@ -71,19 +94,7 @@ def append_batches(spark: SparkSession, deliveries: Sequence[tuple[str, str]], t
     if not pending:
         return 0
     batch = spark.read.schema(PAGEVIEWS_SCHEMA).parquet(*[p for _, p in pending])
-    rows = batch.distinct().withColumn("view_date", F.to_date("created_at"))
-    if _exists(spark, table_path):
-        # The dates of the pending batches are few; filtering on them prunes the table to those partitions.
-        dates = [r["view_date"] for r in rows.select("view_date").distinct().collect()]
-        present = read_pageview_table(spark, table_path).where(F.col("view_date").isin(dates)).select("view_date", KEY)
-        rows = rows.join(present, ["view_date", KEY], "left_anti")
-    rows = rows.persist()
-    try:
-        added = rows.count()
-        if added:
-            rows.write.mode("append").partitionBy("view_date").parquet(table_path)
-    finally:
-        rows.unpersist()
+    added = merge_rows(spark, batch, table_path)
     spark.createDataFrame([(b, added if i == 0 else 0) for i, (b, _) in enumerate(pending)], LEDGER_SCHEMA).coalesce(
         1
     ).write.mode("append").parquet(f"{table_path}/{LEDGER}")
