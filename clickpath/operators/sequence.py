@@ -33,8 +33,8 @@ def distinct_views(pageviews: DataFrame) -> DataFrame:
     return pageviews.select(PID, TS, SID, URL).distinct()
 
 
-def _pos() -> Column:
-    return F.struct(F.col(TS).alias("at"), F.col(PID).alias("id"), F.col(URL).alias("url"))
+def _pos(ts: str = TS, id_col: str = PID, value: str = URL) -> Column:
+    return F.struct(F.col(ts).alias("at"), F.col(id_col).alias("id"), F.col(value).alias("url"))
 
 
 def session_entry(views: DataFrame, key: str = SID) -> DataFrame:
@@ -47,12 +47,18 @@ def session_entry(views: DataFrame, key: str = SID) -> DataFrame:
     return first.select(key, F.col("e.at").alias("entry_at"), F.col("e.id").alias("entry_id"), F.col("e.url").alias("entry_page"))
 
 
-def with_successor(views: DataFrame, key: str = SID) -> DataFrame:
-    """Each view with the next view of its session: ``next_at``, ``next_id``, ``next_url`` (NULL for the last)."""
-    v = views.withColumn("_bucket", hour_start(TS))
-    inner = Window.partitionBy(key, "_bucket").orderBy(TS, PID)
-    v = v.withColumn("_next", F.lead(_pos()).over(inner))
-    heads = v.groupBy(key, "_bucket").agg(F.min(_pos()).alias("_head"))
+def with_successor(views: DataFrame, key: str = SID, ts: str = TS, id_col: str = PID, value: str = URL) -> DataFrame:
+    """Each row with the next row of its ``key`` in ``(ts, id_col)`` order: ``next_at``, ``next_id``, ``next_url``.
+
+    The defaults order a session's views; other tables name their own columns
+    (for example a visitor's sessions, with the channel as value). The last row
+    of a key gets NULLs.
+    """
+    pos = _pos(ts, id_col, value)
+    v = views.withColumn("_bucket", hour_start(ts))
+    inner = Window.partitionBy(key, "_bucket").orderBy(ts, id_col)
+    v = v.withColumn("_next", F.lead(pos).over(inner))
+    heads = v.groupBy(key, "_bucket").agg(F.min(pos).alias("_head"))
     across = Window.partitionBy(key).orderBy("_bucket")
     heads = heads.select(key, "_bucket", F.lead("_head").over(across).alias("_next_head"))
     joined = v.join(heads, [key, "_bucket"], "left")
