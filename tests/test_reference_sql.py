@@ -11,7 +11,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, duck
+from rows import assert_same_rows, duck
 
 PLAN_MODULES = [
     "clickpath.plans.traffic",
