@@ -213,11 +213,11 @@ def channel_mix(sessions: DataFrame, population: Column) -> DataFrame:
 
 
 def channel_monthly_trend(spark: SparkSession, root: str, channel_list_path: str | None = None) -> DataFrame:
-    """Monthly sessions by channel before the cutoff; writes the channel list to ``channel_list_path`` if given."""
+    """Monthly sessions by channel before the cutoff; writes the channel list to a new ``channel_list_path`` if given."""
     t = read_web_tables(spark, root)
     pop = shop.BEFORE_CUTOFF.contains("created_at")
     if channel_list_path is not None:
-        channel_list(t.sessions, pop).write.mode("overwrite").parquet(channel_list_path)
+        channel_list(t.sessions, pop).write.parquet(channel_list_path)
     return channel_mix(t.sessions, pop)
 
 

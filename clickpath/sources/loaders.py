@@ -15,7 +15,8 @@ Every load follows the same steps:
    busy day is split across tasks by key, and the table gets about one file
    per task instead of one per task and date.
 
-Quarantined rows keep their values and carry a ``reason``.
+Quarantined rows keep their values and carry a ``reason``. Output folders must
+not exist yet: a load never replaces or removes an existing table.
 """
 
 from __future__ import annotations
@@ -68,7 +69,7 @@ def _load(tagged: DataFrame, quarantine_path: str, write_clean) -> None:
     """Write quarantined rows, then clean rows; the tagged rows are kept for the second write."""
     tagged = tagged.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        tagged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+        tagged.where(F.col("reason").isNotNull()).write.parquet(quarantine_path)
         write_clean(tagged.where(F.col("reason").isNull()).drop("reason"))
     finally:
         tagged.unpersist()
@@ -79,7 +80,7 @@ def _write_by_date(df: DataFrame, path: str, date_col: str, key: str) -> None:
     n = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(parts))
     (
         df.repartitionByRange(int(n), date_col, key)
-        .write.mode("overwrite")
+        .write
         .option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy(date_col)
         .parquet(path)

@@ -18,8 +18,10 @@ micro-batch goes through ``foreachBatch``:
 5. the counted rows, the batch's largest time and any per-batch partial
    aggregates are written to folders named after the batch id.
 
-Every write of batch ``N`` replaces that batch's own folders, so a micro-batch
-run again after a failure gives the same files, and the stream's checkpoint
+Every write of batch ``N`` goes to that batch's own folders and is skipped when
+they already exist: a micro-batch run again after a failure reads the same
+files (Spark records each batch's files before running it), so a completed
+earlier attempt already holds the same result. The stream's checkpoint
 (in ``<out>/checkpoint``) records which files were done, so a stopped stream
 started again resumes at the next delivery. Spark's own watermark is not used
 to drop rows, because it only looks at earlier micro-batches and would keep
@@ -115,9 +117,9 @@ def _process(feed: OrderedFeed, out_dir: str) -> Callable[[DataFrame, int], None
             if seen is not None and bounds["lo"] is not None:
                 seen = seen.where((F.col("batch") < batch_id) & (F.col(feed.id_col) >= bounds["lo"]))
                 counted = counted.join(seen.select(feed.id_col), feed.id_col, "left_anti")
-            counted.write.mode("overwrite").parquet(batch_path(out_dir, "counted", batch_id))
+            counted.write.mode("ignore").parquet(batch_path(out_dir, "counted", batch_id))
             spark.createDataFrame([(bounds["top"],)], T.StructType([T.StructField("top", T.TimestampNTZType())])).write.mode(
-                "overwrite"
+                "ignore"
             ).parquet(batch_path(out_dir, "high_water", batch_id))
         finally:
             rows.unpersist()
@@ -145,5 +147,5 @@ def run_feed(spark: SparkSession, feed: OrderedFeed, out_dir: str) -> None:
 
 
 def write_partial(df: DataFrame, path: str) -> None:
-    """Write one batch's partial aggregate into its own folder, replacing a previous attempt."""
-    df.write.mode("overwrite").parquet(path)
+    """Write one batch's partial aggregate into its own folder, unless a completed attempt already did."""
+    df.write.mode("ignore").parquet(path)
