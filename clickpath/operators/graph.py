@@ -7,14 +7,30 @@ and an aggregation on the destination. Every ``checkpoint_every`` iterations
 the values are checkpointed into the session's checkpoint folder, which cuts
 the lineage and gives the convergence test its numbers; no edge or value table
 is ever collected.
+
+Small graphs take a faster path behind a size check: when every graph has at
+most ``DENSE_MAX_NODES`` nodes, each graph's nodes and edges form one group of
+``applyInPandas`` and the same equations are solved exactly as one dense
+linear system. A site's page graph usually has a few dozen pages, where one
+solve replaces hundreds of small Spark jobs; larger graphs use the iteration.
 """
 
 from __future__ import annotations
 
+import sys
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Ship the dense solvers to executors by value, so Python workers need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 GRAPH = "graph"
+# Largest node count per graph solved as one dense system in one task (a 2000 x 2000 matrix is 32 MB).
+DENSE_MAX_NODES = 2000
 
 
 def _require_checkpoint_dir(df: DataFrame) -> None:
@@ -33,6 +49,73 @@ def transition_probabilities(edges: DataFrame) -> DataFrame:
     return e.join(out, [GRAPH, "src"]).select(GRAPH, "src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
 
 
+def _graph_type(nodes: DataFrame) -> str:
+    return nodes.schema[GRAPH].dataType.simpleString()
+
+
+def _largest_graph(nodes: DataFrame) -> int:
+    """Node count of the largest graph (one aggregate job)."""
+    top = nodes.groupBy(GRAPH).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
+    return int(top or 0)
+
+
+def _dense_groups(nodes: DataFrame, p: DataFrame) -> DataFrame:
+    """Per graph, one group holding its nodes (``dst`` NULL, ``p`` NULL) and its edges."""
+    return nodes.select(GRAPH, F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(None).cast("double").alias("p")).unionByName(
+        p.select(GRAPH, "src", "dst", F.col("p").cast("double"))
+    )
+
+
+def _matrix(pdf: pd.DataFrame) -> tuple[list[str], dict[str, int], np.ndarray]:
+    names = sorted(set(pdf.loc[pdf["dst"].isna(), "src"]))
+    idx = {n: i for i, n in enumerate(names)}
+    m = np.zeros((len(names), len(names)))
+    edges = pdf[pdf["dst"].notna()]
+    for a, b, w in zip(edges["src"], edges["dst"], edges["p"]):
+        if a in idx and b in idx:
+            m[idx[a], idx[b]] += w
+    return names, idx, m
+
+
+def _dense_pagerank(damping: float):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        graph = pdf[GRAPH].iloc[0]
+        names, _, m = _matrix(pdf)
+        n = len(names)
+        y = np.linalg.solve(np.eye(n) - damping * m.T, np.full(n, (1.0 - damping) / n))
+        return pd.DataFrame({GRAPH: graph, "node": names, "x": y / y.sum()})
+
+    return solve
+
+
+def _dense_absorption(target: str, sinks: list[str]):
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        graph = pdf[GRAPH].iloc[0]
+        names, idx, m = _matrix(pdf)
+        x = np.zeros(len(names))
+        if target in idx:
+            # Nodes that can reach the target without passing an absorbing node.
+            absorbing = {target, *sinks}
+            reach = {target}
+            changed = True
+            while changed:
+                changed = False
+                for a in names:
+                    if a not in reach and a not in absorbing and any(m[idx[a], idx[b]] > 0 for b in reach):
+                        reach.add(a)
+                        changed = True
+            live = [a for a in names if a in reach and a != target]
+            x[idx[target]] = 1.0
+            if live:
+                li = [idx[a] for a in live]
+                q = m[np.ix_(li, li)]
+                r = m[li, idx[target]]
+                x[li] = np.linalg.solve(np.eye(len(li)) - q, r)
+        return pd.DataFrame({GRAPH: graph, "node": names, "x": x})
+
+    return solve
+
+
 def _converged(prev: DataFrame, cur: DataFrame, key: list[str], tol: float) -> bool:
     d = prev.select(*key, F.col("x").alias("_old")).join(cur, key, "full")
     worst = d.agg(
@@ -60,9 +143,12 @@ def pagerank(
     iteration is one join and one aggregation, and the ranks are normalised once
     at the end.
     """
+    n = _with_graph(nodes).select(GRAPH, "node").distinct()
+    if _largest_graph(n) <= DENSE_MAX_NODES:
+        groups = _dense_groups(n, transition_probabilities(edges))
+        return groups.groupBy(GRAPH).applyInPandas(_dense_pagerank(damping), f"{GRAPH} {_graph_type(n)}, node string, x double")
     _require_checkpoint_dir(edges)
     p = transition_probabilities(edges).checkpoint(eager=True)
-    n = _with_graph(nodes).select(GRAPH, "node").distinct()
     base = n.join(n.groupBy(GRAPH).agg(F.count(F.lit(1)).cast("double").alias("_n")), GRAPH).checkpoint(eager=True)
     x = base.select(GRAPH, "node", (1.0 / F.col("_n")).alias("x")).checkpoint(eager=True)
     key = [GRAPH, "node"]
@@ -100,10 +186,16 @@ def absorption_probability(
     ``x(target) = 1`` and ``x(sink) = 0``, reached by value iteration from 0, which
     rises monotonically to it. Out-edges of the target and the sinks are ignored.
     """
-    _require_checkpoint_dir(edges)
     absorbing = [target, *sinks]
+    n = _with_graph(nodes).select(GRAPH, "node").distinct()
+    if _largest_graph(n) <= DENSE_MAX_NODES:
+        groups = _dense_groups(n, transition_probabilities(edges).where(~F.col("src").isin(absorbing)))
+        return groups.groupBy(GRAPH).applyInPandas(
+            _dense_absorption(target, list(sinks)), f"{GRAPH} {_graph_type(n)}, node string, x double"
+        )
+    _require_checkpoint_dir(edges)
     p = transition_probabilities(edges).where(~F.col("src").isin(absorbing)).checkpoint(eager=True)
-    n = _with_graph(nodes).select(GRAPH, "node").distinct().checkpoint(eager=True)
+    n = n.checkpoint(eager=True)
     fixed = F.when(F.col("node") == target, F.lit(1.0)).when(F.col("node").isin(sinks), F.lit(0.0))
     x = n.select(GRAPH, "node", F.coalesce(fixed, F.lit(0.0)).alias("x")).checkpoint(eager=True)
     key = [GRAPH, "node"]
