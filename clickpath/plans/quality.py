@@ -48,8 +48,9 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.when(F.col("price_usd").isNull(), 1)).alias("null_price_orders"),
         F.count(F.when(F.col("cogs_usd").isNull(), 1)).alias("null_cost_orders"),
     )
-    repeated = p.agg(F.count(F.lit(1)).alias("_rows")).crossJoin(views.agg(F.count(F.lit(1)).alias("_distinct"))).select(
-        (F.col("_rows") - F.col("_distinct")).alias("repeated_pageview_rows")
+    # Repeated rows are stored rows minus distinct rows: two signed parts summed per check below.
+    repeated = p.agg(F.count(F.lit(1)).alias("repeated_pageview_rows")).unionByName(
+        views.agg((-F.count(F.lit(1))).alias("repeated_pageview_rows"))
     )
     orphan_views = (
         views.select(PID, SID).join(s.select(SID), SID, "left_anti").agg(F.count_distinct(PID).alias("orphan_pageviews"))
@@ -63,17 +64,16 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
         with_high_water(views.select(PID, "created_at"), PID, "created_at")
         .agg(F.count(F.when(F.col("created_at") < F.col("high_water"), 1)).alias("out_of_order_pageviews"))
     )
-    wide = (
-        repeated.crossJoin(orphan_views)
-        .crossJoin(no_views)
-        .crossJoin(orphan_orders)
-        .crossJoin(multi)
-        .crossJoin(order_checks)
-        .crossJoin(session_checks)
-        .crossJoin(late)
-    )
-    return wide.select(*[F.col(c).cast("long").alias(c) for c in CHECKS]).unpivot(
-        [], CHECKS, "check_name", "issue_rows"
+    parts = [repeated, orphan_views, no_views, orphan_orders, multi, order_checks, session_checks, late]
+    rows = [part.unpivot([], part.columns, "check_name", "issue_rows") for part in parts]
+    union = rows[0]
+    for r in rows[1:]:
+        union = union.unionByName(r)
+    order = F.array_position(F.array(*[F.lit(c) for c in CHECKS]), F.col("check_name"))
+    return (
+        union.groupBy("check_name")
+        .agg(F.sum("issue_rows").cast("long").alias("issue_rows"))
+        .orderBy(order)
     )
 
 

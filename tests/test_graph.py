@@ -6,6 +6,7 @@ import pytest
 
 from clickpath.operators import graph
 
+# A made-up page graph for the test.
 EDGES = [
     ("a", "b", 3.0), ("a", "c", 1.0), ("b", "c", 2.0), ("b", "a", 1.0), ("c", "goal", 1.0), ("c", "out", 1.0),
     ("d", "e", 1.0), ("e", "d", 1.0),  # a loop that never reaches the goal

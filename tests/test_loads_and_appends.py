@@ -16,6 +16,7 @@ T0 = dt.datetime(2013, 1, 1, 10, 0, 0)
 
 
 def _sessions(spark):
+    # Made-up sessions for the test, with the odd cases a delivery can carry.
     rows = [
         (1, T0, 10, 0, "gsearch", "nonbrand", "g_ad_1", "desktop", "https://www.gsearch.example"),
         (1, T0, 10, 0, "gsearch", "nonbrand", "g_ad_1", "desktop", "https://www.gsearch.example"),  # exact repeat
@@ -47,6 +48,7 @@ def test_load_fails_on_schema_mismatch(spark, tmp_path):
 
 
 def test_load_pageviews_and_orders(spark, tmp_path):
+    # Made-up pageviews and orders for the test.
     views = [
         (1, T0, 1, "/home"),
         (1, T0, 1, "/home"),  # double delivery
@@ -81,6 +83,7 @@ def test_load_pageviews_and_orders(spark, tmp_path):
 
 
 def test_appends_are_idempotent_and_resume(spark, tmp_path):
+    # Two made-up daily deliveries; the second repeats a view of the first.
     day1 = [(1, T0, 1, "/home"), (2, T0, 1, "/products"), (2, T0, 1, "/products")]
     day2 = [(3, T0 + dt.timedelta(days=1), 2, "/home"), (1, T0, 1, "/home")]
     p1, p2 = str(tmp_path / "d1"), str(tmp_path / "d2")
