@@ -21,6 +21,7 @@ not exist yet: a load never replaces or removes an existing table.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -76,12 +77,18 @@ def _load(tagged: DataFrame, quarantine_path: str, write_clean) -> None:
 
 
 def _write_by_date(df: DataFrame, path: str, date_col: str, key: str) -> None:
-    parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
-    n = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(parts))
+    """Range-partition on (date, key) into slices of about ``ROWS_PER_FILE`` rows, then write by date.
+
+    The slice count follows the row count (the input is persisted by the
+    caller, so counting it is one cheap pass), so each task writes about one
+    file whatever the table size; the session's shuffle partitions are the
+    lower bound.
+    """
+    floor = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    slices = max(floor, math.ceil(df.count() / ROWS_PER_FILE))
     (
-        df.repartitionByRange(int(n), date_col, key)
-        .write
-        .option("maxRecordsPerFile", ROWS_PER_FILE)
+        df.repartitionByRange(slices, date_col, key)
+        .write.option("maxRecordsPerFile", ROWS_PER_FILE)
         .partitionBy(date_col)
         .parquet(path)
     )
