@@ -45,3 +45,28 @@ def load_web_orders(spark: SparkSession, root: str) -> DataFrame:
     return read_loaded(
         spark, res.table, ORDERS_SCHEMA, [("has_session", T.BooleanType()), ("order_date", T.DateType())]
     ).select(*[f.name for f in ORDERS_SCHEMA.fields], "order_date", "has_session")
+
+
+# Reference SQL: distinct rows whose key is present and occurs with one set of values only.
+LOAD_WEBSITE_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM website_sessions WHERE website_session_id IS NOT NULL),
+  k AS (SELECT website_session_id FROM d GROUP BY 1 HAVING count(*) = 1)
+SELECT d.*, CAST(created_at AS DATE) AS session_date FROM d JOIN k USING (website_session_id)
+WHERE created_at IS NOT NULL
+"""
+
+LOAD_WEBSITE_PAGEVIEWS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM website_pageviews WHERE website_pageview_id IS NOT NULL),
+  k AS (SELECT website_pageview_id FROM d GROUP BY 1 HAVING count(*) = 1)
+SELECT d.*, CAST(created_at AS DATE) AS view_date FROM d JOIN k USING (website_pageview_id)
+WHERE created_at IS NOT NULL AND website_session_id IS NOT NULL AND pageview_url IS NOT NULL
+"""
+
+LOAD_WEB_ORDERS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM web_orders WHERE order_id IS NOT NULL),
+  k AS (SELECT order_id FROM d GROUP BY 1 HAVING count(*) = 1)
+SELECT d.*, CAST(d.created_at AS DATE) AS order_date,
+       d.website_session_id IN (SELECT website_session_id FROM website_sessions WHERE website_session_id IS NOT NULL)
+         AS has_session
+FROM d JOIN k USING (order_id)
+"""

@@ -23,6 +23,7 @@ PLAN_MODULES = [
     "clickpath.plans.visitors",
     "clickpath.plans.products",
     "clickpath.plans.pages",
+    "clickpath.plans.loads",
 ]
 
 
