@@ -86,3 +86,23 @@ def run_web_report(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 def web_report_run(spark: SparkSession, root: str) -> DataFrame:
     """The report run into a fresh folder under the shared checkpoint folder."""
     return run_web_report(spark, root, new_run_dir(spark, "web-report"))
+
+
+def _count_sql(name: str, sql: str) -> str:
+    return f"SELECT '{name}' AS result_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql}) q"
+
+
+# Reference SQL: the row count of each question's own reference query.
+WEB_REPORT_RUN_SQL = "\nUNION ALL\n".join(
+    _count_sql(name, sql)
+    for name, sql in {
+        "gsearch_monthly_trend": traffic.GSEARCH_MONTHLY_TREND_SQL,
+        "gsearch_campaign_monthly_trend": traffic.GSEARCH_CAMPAIGN_MONTHLY_TREND_SQL,
+        "nonbrand_device_monthly_trend": traffic.NONBRAND_DEVICE_MONTHLY_TREND_SQL,
+        "channel_monthly_trend": traffic.CHANNEL_MONTHLY_TREND_SQL,
+        "monthly_conversion_rate": traffic.MONTHLY_CONVERSION_RATE_SQL,
+        "lander_test_incremental_orders": landing_test.LANDER_TEST_INCREMENTAL_ORDERS_SQL,
+        "lander_test_funnel": funnels.LANDER_TEST_FUNNEL_SQL,
+        "billing_test_revenue_impact": billing_test.BILLING_TEST_REVENUE_IMPACT_SQL,
+    }.items()
+)

@@ -24,6 +24,7 @@ PLAN_MODULES = [
     "clickpath.plans.products",
     "clickpath.plans.pages",
     "clickpath.plans.loads",
+    "clickpath.plans.report",
 ]
 
 
