@@ -102,16 +102,23 @@ def with_next_match(views: DataFrame, matches: Mapping[str, Column], key: str =
     )
 
 
+# Most id ranges a running maximum is cut into; the per-range summary is ordered in one task.
+MAX_RANGES = 5_000_000
+
+
 def id_range_width(df: DataFrame, id_col: str, rows_per_range: int = 200_000) -> tuple[int, int]:
-    """(lowest id, width) of id ranges holding about ``rows_per_range`` rows each.
+    """(lowest id, width) of id ranges holding at most about ``rows_per_range`` rows each.
 
-    One aggregate job returning three numbers.
+    Ids are unique, so a range of width ``w`` holds at most ``w`` rows whatever
+    the id distribution; the width is ``rows_per_range`` unless the id span is
+    so wide that this would give more than ``MAX_RANGES`` ranges. One aggregate
+    job returning two numbers.
     """
-    row = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    row = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
     if row is None or row["lo"] is None:
         return 0, 1
-    ranges = max(1, math.ceil(row["n"] / rows_per_range))
-    return int(row["lo"]), max(1, math.ceil((row["hi"] - row["lo"] + 1) / ranges))
+    span = int(row["hi"]) - int(row["lo"]) + 1
+    return int(row["lo"]), max(rows_per_range, math.ceil(span / MAX_RANGES))
 
 
 def with_high_water(df: DataFrame, id_col: str, value_col: str, name: str = "high_water", rows_per_range: int = 200_000) -> DataFrame:
