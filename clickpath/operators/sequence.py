@@ -3,9 +3,10 @@
 A session's views are ordered by ``(created_at, website_pageview_id)``. A
 plain window partitioned by session would send every view of a heavy session
 (an uptime monitor, a crawler) to one task. Instead, views are cut into hourly
-buckets per session: ordering work runs in windows over (session, hour), and
-only one summary row per bucket crosses buckets, so a task never holds more
-than one hour of one session plus the per-session bucket summaries.
+buckets per session (one-second buckets inside an hour that holds very many
+views of one session): ordering work runs in windows over (session, bucket),
+and only one summary row per bucket crosses buckets, so a task never holds more
+than one bucket of one session plus the per-session bucket summaries.
 
 The same idea gives a distributed running maximum over the id order (the
 "high water" of ``created_at`` among lower ids): windows inside id ranges, and
@@ -47,6 +48,33 @@ def session_entry(views: DataFrame, key: str = SID) -> DataFrame:
     return first.select(key, F.col("e.at").alias("entry_at"), F.col("e.id").alias("entry_id"), F.col("e.url").alias("entry_page"))
 
 
+# An hour of one key with more rows than this is cut into one-second buckets instead.
+HEAVY_BUCKET_ROWS = 5_000_000
+
+
+def time_buckets(rows: DataFrame, key: str = SID, ts: str = TS) -> DataFrame:
+    """``rows`` with ``_bucket``: the hour of ``ts``, or its second within hours of a key holding very many rows.
+
+    The hours holding more than ``HEAVY_BUCKET_ROWS`` rows come from one partial
+    count. There can be at most (rows / ``HEAVY_BUCKET_ROWS``) of them, which bounds
+    the broadcast of their list, so a burst of one key inside one hour is
+    still spread over thousands of buckets.
+    """
+    x = F.col(ts)
+    hour = hour_start(ts)
+    second = F.make_timestamp_ntz(F.year(x), F.month(x), F.dayofmonth(x), F.hour(x), F.minute(x), F.second(x))
+    heavy = (
+        rows.groupBy(F.col(key).alias("_hk"), hour.alias("_hh"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > HEAVY_BUCKET_ROWS)
+        .select("_hk", F.col("_hh").alias("_hv"), F.lit(True).alias("_heavy"))
+    )
+    tagged = rows.withColumn("_hh", hour).join(
+        F.broadcast(heavy), (F.col(key) == F.col("_hk")) & (F.col("_hh") == F.col("_hv")), "left"
+    )
+    return tagged.select(*rows.columns, F.when(F.col("_heavy"), second).otherwise(hour).alias("_bucket"))
+
+
 def with_successor(views: DataFrame, key: str = SID, ts: str = TS, id_col: str = PID, value: str = URL) -> DataFrame:
     """Each row with the next row of its ``key`` in ``(ts, id_col)`` order: ``next_at``, ``next_id``, ``next_url``.
 
@@ -55,7 +83,7 @@ def with_successor(views: DataFrame, key: str = SID, ts: str = TS, id_col: str =
     of a key gets NULLs.
     """
     pos = _pos(ts, id_col, value)
-    v = views.withColumn("_bucket", hour_start(ts))
+    v = time_buckets(views, key, ts)
     inner = Window.partitionBy(key, "_bucket").orderBy(ts, id_col)
     v = v.withColumn("_next", F.lead(pos).over(inner))
     heads = v.groupBy(key, "_bucket").agg(F.min(pos).alias("_head"))
@@ -77,7 +105,7 @@ def with_next_match(views: DataFrame, matches: Mapping[str, Column], key: str =
     "Later" is strictly after the row in ``(created_at, id)`` order, within the
     same session; NULL when no later view matches.
     """
-    v = views.withColumn("_bucket", hour_start(TS))
+    v = time_buckets(views, key, TS)
     pos = F.struct(F.col(TS).alias("at"), F.col(PID).alias("id"))
     # Rows strictly after in ascending order are rows strictly before in descending order;
     # a frame that starts unbounded is evaluated incrementally, one ending unbounded is not.

@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import pytest
+
 from clickpath.operators import sequence
 from clickpath.operators.sequence import distinct_views, with_high_water, with_successor
 
@@ -27,7 +29,11 @@ def _views():
     return rows
 
 
-def test_successor_matches_brute_force(spark):
+@pytest.mark.parametrize("heavy_rows", [None, 5])
+def test_successor_matches_brute_force(spark, monkeypatch, heavy_rows):
+    if heavy_rows is not None:
+        # Small enough that hours of the heavy session are cut into one-second buckets.
+        monkeypatch.setattr(sequence, "HEAVY_BUCKET_ROWS", heavy_rows)
     rows = _views()
     df = distinct_views(spark.createDataFrame(rows, "website_pageview_id bigint, created_at timestamp_ntz, website_session_id bigint, pageview_url string"))
     got = {r.website_pageview_id: (r.next_id, r.next_url) for r in with_successor(df).collect()}
