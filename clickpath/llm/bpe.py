@@ -269,13 +269,29 @@ def decode(token_ids: Column | str, vocabulary_file: str) -> Column:
     return texts(token_ids)
 
 
+def vocabulary_path() -> str:
+    """The public byte-level vocabulary in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def encoded_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
+    """The documents with token_ids and n_tokens in place of their text.
+
+    Every list of ids is decoded again; one that doesn't give back the text
+    fails the job.
+    """
+    whole = F.coalesce("text", F.lit("")) == decode("token_ids", vocabulary_file)
+    ids = F.when(whole, F.col("token_ids")).otherwise(F.raise_error(F.lit("token ids do not decode to the text")).cast("array<int>"))
+    return documents.withColumn("token_ids", encode("text", vocabulary_file)).withColumn("token_ids", ids).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+
+
 def encoded_documents(spark: SparkSession, data_root: str, vocabulary_file: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and give digests of both ways.
 
     ids_sha256 is the digest of the decimal ids joined by commas. Equal digests
     of two runs prove equal tokens without comparing the tokens themselves.
     """
-    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = vocabulary_file or vocabulary_path()
     documents = spark.read.parquet(f"{data_root}/documents.parquet")
     return (
         documents.select("doc_id", encode("text", path).alias("ids"))

@@ -13,7 +13,6 @@ a manual is not.
 from __future__ import annotations
 
 import json
-import os
 import re
 from functools import lru_cache
 from math import log10
@@ -22,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpath.llm.bpe import vocabulary_path
+
 #: Kinds of secrets in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "guess")
 #: Ten to this power guesses make a value in a credential context a secret.
@@ -143,17 +144,12 @@ def find_secrets(text: Column | str, vocabulary_file: str) -> Column:
     return found(text)
 
 
-def words_file() -> str:
-    """The public vocabulary in the folder TOKENIZER_DIR whose order ranks English words."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
-
 def document_secrets(spark: SparkSession, data_root: str, vocabulary_file: str | None = None) -> DataFrame:
     """Number of secrets by kind and their places in every document."""
     documents = spark.read.parquet(f"{data_root}/documents.parquet")
     places = lambda secrets: F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s.kind, s.start.cast("string"), s.stop.cast("string"))), ",")
     count = lambda kind: F.size(F.filter("secrets", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
-    return documents.select("doc_id", find_secrets("text", vocabulary_file or words_file()).alias("secrets")).select(
+    return documents.select("doc_id", find_secrets("text", vocabulary_file or vocabulary_path()).alias("secrets")).select(
         "doc_id",
         *map(count, KINDS),
         F.sha2(places(F.filter("secrets", lambda s: s.kind != "guess")), 256).alias("base_sha256"),
@@ -163,7 +159,7 @@ def document_secrets(spark: SparkSession, data_root: str, vocabulary_file: str |
 
 def without_secrets(documents: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
     """The documents with every secret in their text replaced by ``[kind]``; all else stays as it is."""
-    vocabulary_file = vocabulary_file or words_file()
+    vocabulary_file = vocabulary_file or vocabulary_path()
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
