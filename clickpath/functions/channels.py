@@ -46,4 +46,4 @@ def channel_group(
 def canonical_tag(c: Column | str) -> Column:
     """Value with surrounding white space removed and letters lower-cased."""
     x = F.col(c) if isinstance(c, str) else c
-    return F.lower(F.trim(x))
+    return F.lower(F.regexp_replace(x, r"(?U)^\s+|\s+$", ""))

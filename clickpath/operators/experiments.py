@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickpath.functions.ratios import money_ratio
 from clickpath.functions.windows import TimeRange
-from clickpath.operators.conversion import orders_by_session, with_orders
+from clickpath.operators.conversion import orders_by_session
 
 SID = "website_session_id"
 PID = "website_pageview_id"
@@ -44,10 +44,9 @@ def test_cohort(
     eligible = sessions.where(population).select(SID)
     return (
         pageviews.where(window.contains("created_at") & (F.col(PID) >= start.scalar()))
-        .select(SID, PID)
-        .join(eligible, SID, "left_semi")
         .groupBy(SID)
         .agg(F.min(PID).alias("first_pageview_id"))
+        .join(eligible, SID, "left_semi")
     )
 
 
@@ -70,9 +69,10 @@ def arm_first_view(cohort: DataFrame, pageviews: DataFrame, urls: Sequence[str])
     return first.join(views, PID, "inner").select(SID, URL)
 
 
-def arm_sessions(assignment: DataFrame) -> DataFrame:
-    """Distinct (session, arm page) pairs of an assignment."""
-    return assignment.select(SID, URL).distinct()
+def arm_sessions(cohort: DataFrame, pageviews: DataFrame, urls: Sequence[str]) -> DataFrame:
+    """Distinct (session, arm page) pairs of cohort sessions; views are reduced to pairs before the join."""
+    seen = pageviews.where(F.col(URL).isin(list(urls))).select(SID, URL).distinct()
+    return seen.join(cohort.select(SID), SID, "left_semi")
 
 
 def exclusive_arms(
@@ -80,12 +80,13 @@ def exclusive_arms(
 ) -> DataFrame:
     """Cohort sessions that viewed exactly one of the two pages: ``arm`` is 'control' or 'variant'."""
     seen = (
-        arm_views(cohort, pageviews, [control_url, variant_url])
+        pageviews.where(F.col(URL).isin(control_url, variant_url))
         .groupBy(SID)
         .agg(
             F.max(F.when(F.col(URL) == control_url, 1).otherwise(0)).alias("saw_control"),
             F.max(F.when(F.col(URL) == variant_url, 1).otherwise(0)).alias("saw_variant"),
         )
+        .join(cohort.select(SID), SID, "left_semi")
     )
     return seen.where(F.col("saw_control") != F.col("saw_variant")).select(
         SID, F.when(F.col("saw_control") == 1, "control").otherwise("variant").alias("arm")
@@ -100,7 +101,7 @@ def last_session_with_view(
     name: str = "last_control_session_id",
 ) -> DataFrame:
     """One row: the highest id of a ``population`` session that viewed ``url`` (NULL if none)."""
-    viewers = pageviews.where(F.col(URL) == url).select(SID)
+    viewers = pageviews.where(F.col(URL) == url).select(SID).distinct()
     return sessions.where(population).select(SID).join(viewers, SID, "left_semi").agg(F.max(SID).alias(name))
 
 
@@ -109,11 +110,6 @@ def sessions_after(sessions: DataFrame, population: Column, boundary: DataFrame,
     return sessions.where(population & (F.col(SID) > boundary.scalar())).agg(F.count(F.lit(1)).alias(name))
 
 
-def session_revenue(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """``sessions`` with each session's total revenue over all its orders (0 if none)."""
-    return with_orders(sessions, orders)
-
-
 def pair_revenue(views: DataFrame, orders: DataFrame, group: Sequence[str] = (URL,)) -> DataFrame:
     """Revenue per joined (view, order) row, per group of views.
 

@@ -5,10 +5,9 @@ Flags say whether a session *ever* viewed a step's page, in any order, so a
 session can skip a step and a step rate can exceed 1.
 
 Pageviews are cut to the funnel's URLs in the scan (an ``IN`` filter pushed to
-Parquet), semi-joined to the population and reduced per session with ``max``.
-The semi-join and the reduction share one shuffle on the session id, and the
-reduction is partial map-side, so a session with millions of views costs one row
-per task before the shuffle.
+Parquet) and reduced to one row per session with ``max`` before they meet the
+population. The reduction begins in the scanning tasks, so a session with
+millions of views costs one row per task in the shuffle.
 """
 
 from __future__ import annotations
@@ -32,7 +31,6 @@ def page_flags(population: DataFrame, pageviews: DataFrame, steps: Sequence[Step
     hits = (
         pageviews.select(key, URL)
         .where(F.col(URL).isin(urls))
-        .join(population.select(key), key, "left_semi")
         .groupBy(key)
         .agg(*[F.max(F.when(F.col(URL).isin(list(us)), 1).otherwise(0)).alias(name) for name, us in steps])
     )

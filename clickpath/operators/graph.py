@@ -1,36 +1,31 @@
 """Iterative measures on a weighted page graph, computed with DataFrame joins.
 
 The graph is an edge table ``(src, dst, weight)``, optionally with a ``graph``
-column so that many graphs (for example one per removed channel) are solved in
-the same jobs. Each iteration is a join of the current values with the edges
-and an aggregation on the destination. Every ``checkpoint_every`` iterations
-the values are checkpointed into the session's checkpoint folder, which cuts
-the lineage and gives the convergence test its numbers; no edge or value table
-is ever collected.
-
-Small graphs take a faster path behind a size check: when every graph has at
-most ``DENSE_MAX_NODES`` nodes, each graph's nodes and edges form one group of
-``applyInPandas`` and the same equations are solved exactly as one dense
-linear system. A site's page graph usually has a few dozen pages, where one
-solve replaces hundreds of small Spark jobs; larger graphs use the iteration.
+column so that many graphs are solved in the same jobs. Each step is a join of
+the current values with the edges and an aggregation on the receiving node, and
+is checkpointed into the session's checkpoint folder; no edge or value table is
+ever collected.
+
+Plain steps approach the solution by a constant factor each. Every ``CYCLE``
+steps the last values are therefore combined with the weights that make the
+remaining change smallest. The weights come from the sums of products of the
+changes, a few dozen numbers whatever the size of the graph. A graph with few
+pages is solved after a cycle or two, and a large one in far fewer steps.
 """
 
 from __future__ import annotations
 
-import sys
+from collections.abc import Callable
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Ship the dense solvers to executors by value, so Python workers need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 GRAPH = "graph"
-# Largest node count per graph solved as one dense system in one task (a 2000 x 2000 matrix is 32 MB).
-DENSE_MAX_NODES = 2000
+
+
+class NotConverged(RuntimeError):
+    """Raised when an iteration is still changing after the number of rounds it was given."""
 
 
 def _require_checkpoint_dir(df: DataFrame) -> None:
@@ -49,167 +44,80 @@ def transition_probabilities(edges: DataFrame) -> DataFrame:
     return e.join(out, [GRAPH, "src"]).select(GRAPH, "src", "dst", (F.col("weight") / F.col("_out")).alias("p"))
 
 
-def _graph_type(nodes: DataFrame) -> str:
-    return nodes.schema[GRAPH].dataType.simpleString()
-
-
-def _largest_graph(nodes: DataFrame) -> int:
-    """Node count of the largest graph (one aggregate job)."""
-    top = nodes.groupBy(GRAPH).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0]
-    return int(top or 0)
-
-
-def _dense_groups(nodes: DataFrame, p: DataFrame) -> DataFrame:
-    """Per graph, one group holding its nodes (``dst`` NULL, ``p`` NULL) and its edges."""
-    return nodes.select(GRAPH, F.col("node").alias("src"), F.lit(None).cast("string").alias("dst"), F.lit(None).cast("double").alias("p")).unionByName(
-        p.select(GRAPH, "src", "dst", F.col("p").cast("double"))
-    )
-
-
-def _matrix(pdf: pd.DataFrame) -> tuple[list[str], dict[str, int], np.ndarray]:
-    names = sorted(set(pdf.loc[pdf["dst"].isna(), "src"]))
-    idx = {n: i for i, n in enumerate(names)}
-    m = np.zeros((len(names), len(names)))
-    edges = pdf[pdf["dst"].notna()]
-    for a, b, w in zip(edges["src"], edges["dst"], edges["p"]):
-        if a in idx and b in idx:
-            m[idx[a], idx[b]] += w
-    return names, idx, m
-
-
-def _dense_pagerank(damping: float):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        graph = pdf[GRAPH].iloc[0]
-        names, _, m = _matrix(pdf)
-        n = len(names)
-        y = np.linalg.solve(np.eye(n) - damping * m.T, np.full(n, (1.0 - damping) / n))
-        return pd.DataFrame({GRAPH: graph, "node": names, "x": y / y.sum()})
-
-    return solve
-
-
-def _dense_absorption(target: str, sinks: list[str]):
-    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        graph = pdf[GRAPH].iloc[0]
-        names, idx, m = _matrix(pdf)
-        x = np.zeros(len(names))
-        if target in idx:
-            # Nodes that can reach the target without passing an absorbing node.
-            absorbing = {target, *sinks}
-            reach = {target}
-            changed = True
-            while changed:
-                changed = False
-                for a in names:
-                    if a not in reach and a not in absorbing and any(m[idx[a], idx[b]] > 0 for b in reach):
-                        reach.add(a)
-                        changed = True
-            live = [a for a in names if a in reach and a != target]
-            x[idx[target]] = 1.0
-            if live:
-                li = [idx[a] for a in live]
-                q = m[np.ix_(li, li)]
-                r = m[li, idx[target]]
-                x[li] = np.linalg.solve(np.eye(len(li)) - q, r)
-        return pd.DataFrame({GRAPH: graph, "node": names, "x": x})
-
-    return solve
-
-
-def _converged(prev: DataFrame, cur: DataFrame, key: list[str], tol: float) -> bool:
-    d = prev.select(*key, F.col("x").alias("_old")).join(cur, key, "full")
-    worst = d.agg(
-        F.max(
-            F.abs(F.coalesce("x", F.lit(0.0)) - F.coalesce("_old", F.lit(0.0)))
-            / F.greatest(F.abs("x"), F.lit(1e-12))
-        )
-    ).first()[0]
-    return worst is None or worst <= tol
-
-
-def pagerank(
-    edges: DataFrame,
-    nodes: DataFrame,
-    damping: float = 0.85,
-    tol: float = 1e-10,
-    max_iter: int = 500,
-    checkpoint_every: int = 10,
-) -> DataFrame:
+CYCLE = 8
+
+
+def _fixed_point(start: DataFrame, flow: Callable[[DataFrame], DataFrame], value: Column, tol: float, max_steps: int) -> DataFrame:
+    """Repeat ``x = value(flow(x))`` until no value changes by more than ``tol`` of itself.
+
+    start has graph, node, x and any columns that ``value`` uses; flow maps
+    (graph, node, x) to (graph, node, _in).
+    """
+    kept = [c for c in start.columns if c != "x"]
+    state = start.select(*kept, F.col("x").alias("x0")).checkpoint(eager=True)
+    for _ in range(0, max_steps, CYCLE):
+        for i in range(CYCLE):
+            inflow = flow(state.select(GRAPH, "node", F.col(f"x{i}").alias("x")))
+            xs = [f"x{k}" for k in range(i + 1)]
+            state = state.join(inflow, [GRAPH, "node"], "left").select(*kept, *xs, value.alias(f"x{i + 1}")).checkpoint(eager=True)
+        change = [F.col(f"x{i + 1}") - F.col(f"x{i}") for i in range(CYCLE)]
+        worst = F.max(F.abs(change[-1]) / F.greatest(F.abs(f"x{CYCLE}"), F.lit(1e-12)))
+        products = [F.sum(change[i] * change[j]) for i in range(CYCLE) for j in range(CYCLE)]
+        left, *sums = state.agg(worst, *products).first()
+        if left is None or left <= tol:
+            return state.select(GRAPH, "node", F.col(f"x{CYCLE}").alias("x"))
+        gram = np.array(sums, float).reshape(CYCLE, CYCLE)
+        # Least squares for the changes' weights, as steps away from the last change; the weights add up to 1.
+        apart = np.eye(CYCLE)[:-1] - np.eye(CYCLE)[1:]
+        normal = apart @ gram @ apart.T
+        scale = np.sqrt(np.maximum(np.diag(normal), 1e-300))
+        weights = (np.linalg.lstsq(normal / np.outer(scale, scale), -(apart @ gram[:, -1]) / scale, rcond=1e-13)[0] / scale) @ apart
+        weights[-1] += 1.0
+        combined = sum((F.lit(float(w)) * F.col(f"x{i + 1}") for i, w in enumerate(weights)), F.lit(0.0))
+        state = state.select(*kept, combined.alias("x0"))
+    raise NotConverged(f"values still change after {max_steps} steps")
+
+
+def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_steps: int = 2_000) -> DataFrame:
     """PageRank of every node: ``(graph, node, x)``, ranks summing to 1 per graph.
 
     Rank held by nodes without out-edges is spread evenly over all nodes. With
     both the teleport and that spread uniform, the ranks are proportional to the
     solution of ``y = (1 - d) / N + d P' y`` (no dangling term), so each
-    iteration is one join and one aggregation, and the ranks are normalised once
+    step is one join and one aggregation, and the ranks are normalised once
     at the end.
     """
-    n = _with_graph(nodes).select(GRAPH, "node").distinct()
-    if _largest_graph(n) <= DENSE_MAX_NODES:
-        groups = _dense_groups(n, transition_probabilities(edges))
-        return groups.groupBy(GRAPH).applyInPandas(_dense_pagerank(damping), f"{GRAPH} {_graph_type(n)}, node string, x double")
     _require_checkpoint_dir(edges)
     p = transition_probabilities(edges).checkpoint(eager=True)
-    base = n.join(n.groupBy(GRAPH).agg(F.count(F.lit(1)).cast("double").alias("_n")), GRAPH).checkpoint(eager=True)
-    x = base.select(GRAPH, "node", (1.0 / F.col("_n")).alias("x")).checkpoint(eager=True)
-    key = [GRAPH, "node"]
-    prev = x
-    for i in range(1, max_iter + 1):
-        flow = (
-            p.join(x.select(GRAPH, F.col("node").alias("src"), "x"), [GRAPH, "src"])
-            .groupBy(GRAPH, F.col("dst").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("x")).alias("_in"))
-        )
-        x = base.join(flow, key, "left").select(
-            GRAPH, "node", ((1.0 - damping) / F.col("_n") + damping * F.coalesce("_in", F.lit(0.0))).alias("x")
-        )
-        if i % checkpoint_every == 0:
-            x = x.checkpoint(eager=True)
-            if _converged(prev, x, key, tol):
-                break
-            prev = x
+    n = _with_graph(nodes).select(GRAPH, "node").distinct()
+    start = n.join(n.groupBy(GRAPH).agg(F.count(F.lit(1)).cast("double").alias("_n")), GRAPH).withColumn("x", 1.0 / F.col("_n"))
+
+    def flow(x: DataFrame) -> DataFrame:
+        sent = p.join(x.withColumnRenamed("node", "src"), [GRAPH, "src"])
+        return sent.groupBy(GRAPH, F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("x")).alias("_in"))
+
+    value = (1.0 - damping) / F.col("_n") + damping * F.coalesce("_in", F.lit(0.0))
+    x = _fixed_point(start, flow, value, tol, max_steps)
     total = x.groupBy(GRAPH).agg(F.sum("x").alias("_total"))
     return x.join(total, GRAPH).select(GRAPH, "node", (F.col("x") / F.col("_total")).alias("x"))
 
 
 def absorption_probability(
-    edges: DataFrame,
-    nodes: DataFrame,
-    target: str,
-    sinks: list[str],
-    tol: float = 1e-10,
-    max_iter: int = 2000,
-    checkpoint_every: int = 10,
+    edges: DataFrame, nodes: DataFrame, target: str, sinks: list[str], tol: float = 1e-10, max_steps: int = 20_000
 ) -> DataFrame:
     """Probability of ending in ``target`` before any of ``sinks``, per node: ``(graph, node, x)``.
 
     The least non-negative solution of ``x(a) = sum_b P(a, b) x(b)`` with
-    ``x(target) = 1`` and ``x(sink) = 0``, reached by value iteration from 0, which
-    rises monotonically to it. Out-edges of the target and the sinks are ignored.
+    ``x(target) = 1`` and ``x(sink) = 0``. Starting from 0, nodes that can't
+    reach the target stay at 0. Out-edges of the target and the sinks are ignored.
     """
-    absorbing = [target, *sinks]
-    n = _with_graph(nodes).select(GRAPH, "node").distinct()
-    if _largest_graph(n) <= DENSE_MAX_NODES:
-        groups = _dense_groups(n, transition_probabilities(edges).where(~F.col("src").isin(absorbing)))
-        return groups.groupBy(GRAPH).applyInPandas(
-            _dense_absorption(target, list(sinks)), f"{GRAPH} {_graph_type(n)}, node string, x double"
-        )
     _require_checkpoint_dir(edges)
-    p = transition_probabilities(edges).where(~F.col("src").isin(absorbing)).checkpoint(eager=True)
-    n = n.checkpoint(eager=True)
+    p = transition_probabilities(edges).where(~F.col("src").isin([target, *sinks])).checkpoint(eager=True)
     fixed = F.when(F.col("node") == target, F.lit(1.0)).when(F.col("node").isin(sinks), F.lit(0.0))
-    x = n.select(GRAPH, "node", F.coalesce(fixed, F.lit(0.0)).alias("x")).checkpoint(eager=True)
-    key = [GRAPH, "node"]
-    prev = x
-    for i in range(1, max_iter + 1):
-        flow = (
-            p.join(x.select(GRAPH, F.col("node").alias("dst"), "x"), [GRAPH, "dst"])
-            .groupBy(GRAPH, F.col("src").alias("node"))
-            .agg(F.sum(F.col("p") * F.col("x")).alias("_v"))
-        )
-        x = n.join(flow, key, "left").select(GRAPH, "node", F.coalesce(fixed, F.col("_v"), F.lit(0.0)).alias("x"))
-        if i % checkpoint_every == 0:
-            x = x.checkpoint(eager=True)
-            if _converged(prev, x, key, tol):
-                break
-            prev = x
-    return x
+    start = _with_graph(nodes).select(GRAPH, "node").distinct().withColumn("x", F.coalesce(fixed, F.lit(0.0)))
+
+    def flow(x: DataFrame) -> DataFrame:
+        reached = p.join(x.withColumnRenamed("node", "dst"), [GRAPH, "dst"])
+        return reached.groupBy(GRAPH, F.col("src").alias("node")).agg(F.sum(F.col("p") * F.col("x")).alias("_in"))
+
+    return _fixed_point(start, flow, F.coalesce(fixed, F.col("_in"), F.lit(0.0)), tol, max_steps)

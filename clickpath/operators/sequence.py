@@ -1,28 +1,21 @@
-"""Ordered views within a session, without putting a whole session in one task.
+"""Ordered rows within a key, without putting a whole key in one task.
 
 A session's views are ordered by ``(created_at, website_pageview_id)``. A
 plain window partitioned by session would send every view of a heavy session
-(an uptime monitor, a crawler) to one task. Instead, views are cut into hourly
-buckets per session (one-second buckets inside an hour that holds very many
-views of one session): ordering work runs in windows over (session, bucket),
-and only one summary row per bucket crosses buckets, so a task never holds more
-than one bucket of one session plus the per-session bucket summaries.
-
-The same idea gives a distributed running maximum over the id order (the
-"high water" of ``created_at`` among lower ids): windows inside id ranges, and
-a prefix over one summary row per range.
+(an uptime monitor, a crawler) to one task. Instead, all rows are put in order
+over the whole table and cut into slices of equal size, wherever a key begins
+or ends. Ordering work runs in windows over one slice, and only one summary row
+per slice crosses slices.
+
+The running maximum over the id order (the "high water" of ``created_at`` among
+lower ids) works on the same slices, cut along the ids.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickpath.functions.calendar import hour_start
-
 SID = "website_session_id"
 PID = "website_pageview_id"
 URL = "pageview_url"
@@ -48,31 +41,16 @@ def session_entry(views: DataFrame, key: str = SID) -> DataFrame:
     return first.select(key, F.col("e.at").alias("entry_at"), F.col("e.id").alias("entry_id"), F.col("e.url").alias("entry_page"))
 
 
-# An hour of one key with more rows than this is cut into one-second buckets instead.
-HEAVY_BUCKET_ROWS = 5_000_000
+SLICE = "_slice"
 
 
-def time_buckets(rows: DataFrame, key: str = SID, ts: str = TS) -> DataFrame:
-    """``rows`` with ``_bucket``: the hour of ``ts``, or its second within hours of a key holding very many rows.
+def sliced(rows: DataFrame, *order: str) -> DataFrame:
+    """``rows`` with ``_slice``: slices follow each other in the given order and hold about equally many rows.
 
-    The hours holding more than ``HEAVY_BUCKET_ROWS`` rows come from one partial
-    count. There can be at most (rows / ``HEAVY_BUCKET_ROWS``) of them, which bounds
-    the broadcast of their list, so a burst of one key inside one hour is
-    still spread over thousands of buckets.
+    The borders come from a sample, so they fit any distribution of the values.
+    The slices are checkpointed, because a later sample could cut elsewhere.
     """
-    x = F.col(ts)
-    hour = hour_start(ts)
-    second = F.make_timestamp_ntz(F.year(x), F.month(x), F.dayofmonth(x), F.hour(x), F.minute(x), F.second(x))
-    heavy = (
-        rows.groupBy(F.col(key).alias("_hk"), hour.alias("_hh"))
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > HEAVY_BUCKET_ROWS)
-        .select("_hk", F.col("_hh").alias("_hv"), F.lit(True).alias("_heavy"))
-    )
-    tagged = rows.withColumn("_hh", hour).join(
-        F.broadcast(heavy), (F.col(key) == F.col("_hk")) & (F.col("_hh") == F.col("_hv")), "left"
-    )
-    return tagged.select(*rows.columns, F.when(F.col("_heavy"), second).otherwise(hour).alias("_bucket"))
+    return rows.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id()).checkpoint(eager=True)
 
 
 def with_successor(views: DataFrame, key: str = SID, ts: str = TS, id_col: str = PID, value: str = URL) -> DataFrame:
@@ -82,87 +60,23 @@ def with_successor(views: DataFrame, key: str = SID, ts: str = TS, id_col: str =
     (for example a visitor's sessions, with the channel as value). The last row
     of a key gets NULLs.
     """
-    pos = _pos(ts, id_col, value)
-    v = time_buckets(views, key, ts)
-    inner = Window.partitionBy(key, "_bucket").orderBy(ts, id_col)
-    v = v.withColumn("_next", F.lead(pos).over(inner))
-    heads = v.groupBy(key, "_bucket").agg(F.min(pos).alias("_head"))
-    across = Window.partitionBy(key).orderBy("_bucket")
-    heads = heads.select(key, "_bucket", F.lead("_head").over(across).alias("_next_head"))
-    joined = v.join(heads, [key, "_bucket"], "left")
-    nxt = F.coalesce(F.col("_next"), F.col("_next_head"))
-    return joined.select(
-        *[c for c in views.columns],
-        nxt.getField("at").alias("next_at"),
-        nxt.getField("id").alias("next_id"),
-        nxt.getField("url").alias("next_url"),
-    )
-
-
-def with_next_match(views: DataFrame, matches: Mapping[str, Column], key: str = SID) -> DataFrame:
-    """Each view with, per named predicate, the position (``at``, ``id``) of the first later view matching it.
-
-    "Later" is strictly after the row in ``(created_at, id)`` order, within the
-    same session; NULL when no later view matches.
-    """
-    v = time_buckets(views, key, TS)
-    pos = F.struct(F.col(TS).alias("at"), F.col(PID).alias("id"))
-    # Rows strictly after in ascending order are rows strictly before in descending order;
-    # a frame that starts unbounded is evaluated incrementally, one ending unbounded is not.
-    after = (
-        Window.partitionBy(key, "_bucket")
-        .orderBy(F.col(TS).desc(), F.col(PID).desc())
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    for name, cond in matches.items():
-        v = v.withColumn(f"_in_{name}", F.min(F.when(cond, pos)).over(after))
-    heads = v.groupBy(key, "_bucket").agg(
-        *[F.min(F.when(cond, pos)).alias(f"_head_{name}") for name, cond in matches.items()]
-    )
-    later = Window.partitionBy(key).orderBy(F.col("_bucket").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    heads = heads.select(
-        key, "_bucket", *[F.min(f"_head_{name}").over(later).alias(f"_later_{name}") for name in matches]
-    )
-    joined = v.join(heads, [key, "_bucket"], "left")
-    return joined.select(
-        *views.columns,
-        *[F.coalesce(f"_in_{name}", f"_later_{name}").alias(name) for name in matches],
-    )
-
-
-# Most id ranges a running maximum is cut into; the per-range summary is ordered in one task.
-MAX_RANGES = 5_000_000
-
-
-def id_range_width(df: DataFrame, id_col: str, rows_per_range: int = 200_000) -> tuple[int, int]:
-    """(lowest id, width) of id ranges holding at most about ``rows_per_range`` rows each.
-
-    Ids are unique, so a range of width ``w`` holds at most ``w`` rows whatever
-    the id distribution; the width is ``rows_per_range`` unless the id span is
-    so wide that this would give more than ``MAX_RANGES`` ranges. One aggregate
-    job returning two numbers.
-    """
-    row = df.agg(F.min(id_col).alias("lo"), F.max(id_col).alias("hi")).first()
-    if row is None or row["lo"] is None:
-        return 0, 1
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return int(row["lo"]), max(rows_per_range, math.ceil(span / MAX_RANGES))
-
-
-def with_high_water(df: DataFrame, id_col: str, value_col: str, name: str = "high_water", rows_per_range: int = 200_000) -> DataFrame:
-    """Each row with the largest ``value_col`` among rows of strictly lower ``id_col``.
-
-    Ids must be unique. Rows are cut into id ranges; a window inside each range
-    gives the running maximum there, and a prefix over one maximum per range
-    carries it across ranges.
-    """
-    lo, width = id_range_width(df, id_col, rows_per_range)
-    r = df.withColumn("_range", F.floor((F.col(id_col) - F.lit(lo)) / F.lit(width)).cast("long"))
-    inside = Window.partitionBy("_range").orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
-    r = r.withColumn("_hw_in", F.max(value_col).over(inside))
-    per_range = r.groupBy("_range").agg(F.max(value_col).alias("_range_max"))
-    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    carried = per_range.select("_range", F.max("_range_max").over(before).alias("_hw_before"))
-    out = r.join(carried, "_range", "left")
-    hw = F.greatest(F.col("_hw_in"), F.col("_hw_before"))
-    return out.select(*df.columns, hw.alias(name))
+    row = F.struct(F.col(key).alias("key"), F.col(ts).alias("at"), F.col(id_col).alias("id"), F.col(value).alias("url"))
+    v = sliced(views, key, ts, id_col)
+    heads = v.groupBy(SLICE).agg(F.min(row).alias("_head"))
+    heads = heads.select(SLICE, F.lead("_head").over(Window.orderBy(SLICE)).alias("_next_head"))
+    inner = Window.partitionBy(SLICE).orderBy(key, ts, id_col)
+    joined = v.withColumn("_next", F.lead(row).over(inner)).join(heads, SLICE)
+    following = F.coalesce("_next", "_next_head")
+    same = following.getField("key").eqNullSafe(F.col(key))
+    return joined.select(*views.columns, *[F.when(same, following.getField(f)).alias(f"next_{f}") for f in ("at", "id", "url")])
+
+
+def with_high_water(df: DataFrame, id_col: str, value_col: str, name: str = "high_water") -> DataFrame:
+    """Each row with the largest ``value_col`` among rows of strictly lower ``id_col``; ids must be unique."""
+    r = sliced(df, id_col)
+    before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    tops = r.groupBy(SLICE).agg(F.max(value_col).alias("_top"))
+    tops = tops.select(SLICE, F.max("_top").over(before).alias("_before"))
+    inner = Window.partitionBy(SLICE).orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
+    joined = r.withColumn("_inside", F.max(value_col).over(inner)).join(tops, SLICE)
+    return joined.select(*df.columns, F.greatest("_inside", "_before").alias(name))

@@ -57,7 +57,7 @@ def _cohort(t: WebTables) -> DataFrame:
 
 
 def _arms(t: WebTables) -> DataFrame:
-    return arm_sessions(arm_views(_cohort(t), t.pageviews, [shop.HOME, shop.LANDER]))
+    return arm_sessions(_cohort(t), t.pageviews, [shop.HOME, shop.LANDER])
 
 
 def _boundary(t: WebTables) -> DataFrame:
@@ -297,7 +297,6 @@ def lander_test_daily_readout(spark: SparkSession, root: str) -> DataFrame:
     arms = (
         t.pageviews.where(F.col(URL).isin(shop.HOME, shop.LANDER))
         .select(SID, F.col(URL).alias("arm"))
-        .join(pop.select(SID), SID, "left_semi")
         .distinct()
     )
     daily = (
@@ -367,9 +366,12 @@ def lander_test_significance(spark: SparkSession, root: str) -> DataFrame:
     c = _exclusive_counts(t)
     nc, nv = F.col("control_sessions").cast("double"), F.col("variant_sessions").cast("double")
     xc, xv = F.col("control_converted").cast("double"), F.col("variant_converted").cast("double")
-    pooled = (xc + xv) / (nc + nv)
+    pooled = F.try_divide(xc + xv, nc + nv)
     ok = (nc > 0) & (nv > 0) & (pooled > 0) & (pooled < 1)
-    z = F.when(ok, (xv / nv - xc / nc) / F.sqrt(pooled * (1 - pooled) * (1 / nc + 1 / nv)))
+    z = F.when(ok, F.try_divide(
+        F.try_divide(xv, nv) - F.try_divide(xc, nc),
+        F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), nc) + F.try_divide(F.lit(1), nv))),
+    ))
     out = c.select(
         "control_sessions",
         "control_converted",

@@ -52,10 +52,12 @@ def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
     repeated = p.agg(F.count(F.lit(1)).alias("repeated_pageview_rows")).unionByName(
         views.agg((-F.count(F.lit(1))).alias("repeated_pageview_rows"))
     )
+    # Views are counted per session before the joins, so a busy session is one row there.
+    per_session = views.select(PID, SID).distinct().groupBy(SID).agg(F.count(F.lit(1)).alias("n"))
     orphan_views = (
-        views.select(PID, SID).join(s.select(SID), SID, "left_anti").agg(F.count_distinct(PID).alias("orphan_pageviews"))
+        per_session.join(s.select(SID), SID, "left_anti").agg(F.coalesce(F.sum("n"), F.lit(0)).alias("orphan_pageviews"))
     )
-    no_views = s.select(SID).join(p.select(SID), SID, "left_anti").agg(F.count(F.lit(1)).alias("sessions_without_pageviews"))
+    no_views = s.select(SID).join(per_session, SID, "left_anti").agg(F.count(F.lit(1)).alias("sessions_without_pageviews"))
     orphan_orders = o.select(SID).join(s.select(SID), SID, "left_anti").agg(F.count(F.lit(1)).alias("orphan_orders"))
     multi = (
         o.groupBy(SID).agg(F.count(F.lit(1)).alias("n")).agg(F.count(F.when(F.col("n") >= 2, 1)).alias("multi_order_sessions"))

@@ -25,14 +25,3 @@ def money_sql(num: str, den: str, places: int = 6) -> str:
         f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL "
         f"ELSE ((2 * {cents} * {shift} + ({den})) // (2 * CAST({den} AS HUGEINT))) / {s}.0 END)"
     )
-
-
-def money_sql_signed(num: str, den: str, places: int = 6) -> str:
-    """As ``money_sql`` but rounds half away from zero for negative numerators."""
-    shift = 10 ** (places - 2)
-    s = 10**places
-    cents = f"CAST(round(abs({num}) * 100) AS HUGEINT)"
-    return (
-        f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL "
-        f"ELSE sign({num}) * ((2 * {cents} * {shift} + ({den})) // (2 * CAST({den} AS HUGEINT))) / {s}.0 END)"
-    )

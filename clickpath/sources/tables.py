@@ -65,19 +65,21 @@ def table_path(root: str, name: str) -> str:
 
 
 def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Fail unless the Parquet files at ``path`` have exactly the declared columns and types.
+    """Fail unless every Parquet file at ``path`` has exactly the declared columns and types.
 
     Only file footers are read. Nullability is not compared, because Parquet
     writers mark almost every column optional.
     """
-    found = spark.read.parquet(path).schema
+    files = sorted(spark.read.parquet(path).inputFiles())
     want = [(f.name, f.dataType) for f in schema.fields]
-    got = [(f.name, f.dataType) for f in found.fields]
-    if want != got:
-        raise SchemaMismatch(
-            f"{path}: expected {[(n, t.simpleString()) for n, t in want]}, "
-            f"found {[(n, t.simpleString()) for n, t in got]}"
-        )
+    for file in files:
+        found = spark.read.parquet(file).schema
+        got = [(f.name, f.dataType) for f in found.fields]
+        if want != got:
+            raise SchemaMismatch(
+                f"{file}: expected {[(n, t.simpleString()) for n, t in want]}, "
+                f"found {[(n, t.simpleString()) for n, t in got]}"
+            )
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = False) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from clickpath.functions.calendar import day_of, hour_start
 from clickpath.sources.appends import merge_rows, read_pageview_table
 from clickpath.sources.tables import ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA
-from clickpath.streaming.ordered import OrderedFeed, read_parts, run_feed, write_partial
+from clickpath.streaming.ordered import OrderedFeed, read_ledger, read_parts, run_feed
 
 DAY = dt.timedelta(hours=24)
 SID = "website_session_id"
@@ -56,16 +56,25 @@ def _parts(spark: SparkSession, out_dir: str, part: str, empty: DataFrame) -> Da
     return empty if df is None else df.drop("batch")
 
 
-def hourly_sessions_by_source(spark: SparkSession, sessions_dir: str, out_dir: str) -> DataFrame:
-    """Sessions per hour and source, dropping sessions more than a day late."""
+def hourly_sessions_by_source(spark: SparkSession, sessions_dir: str, out_dir: str, ended: bool = False) -> DataFrame:
+    """Sessions per hour and source, dropping sessions more than a day late.
 
-    def partial(rows: DataFrame, _: int, path: str) -> None:
-        write_partial(rows.groupBy(hour_start("created_at").alias("hour_start"), "utm_source").agg(F.count(F.lit(1)).alias("n")), path)
+    Only final hours are returned: those that ended more than a day before the
+    latest session, so that no further session can count for them. Once the
+    stream has ended, all hours are final.
+    """
+
+    def partial(rows: DataFrame, path: str) -> None:
+        rows.groupBy(hour_start("created_at").alias("hour_start"), "utm_source").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
 
     run_feed(spark, OrderedFeed(sessions_dir, SESSIONS_SCHEMA, SID, lateness=DAY, handlers={"per_hour": partial}), out_dir)
     empty = spark.createDataFrame([], "hour_start timestamp_ntz, utm_source string, n bigint")
+    counts = _parts(spark, out_dir, "per_hour", empty)
+    if not ended:
+        final = F.col("hour_start") + F.expr("INTERVAL 25 HOURS")
+        counts = counts.where(final <= read_ledger(spark, out_dir).agg(F.max("top")).scalar())
     return (
-        _parts(spark, out_dir, "per_hour", empty)
+        counts
         .groupBy("hour_start", "utm_source")
         .agg(F.sum("n").cast("long").alias("sessions"))
     )
@@ -78,10 +87,8 @@ def hourly_page_views(spark: SparkSession, pageviews_dir: str, out_dir: str) ->
     exact when a session's views of one hour arrive in different batches.
     """
 
-    def partial(rows: DataFrame, _: int, path: str) -> None:
-        write_partial(
-            rows.groupBy(hour_start("created_at").alias("hour_start"), URL, SID).agg(F.count(F.lit(1)).alias("n")), path
-        )
+    def partial(rows: DataFrame, path: str) -> None:
+        rows.groupBy(hour_start("created_at").alias("hour_start"), URL, SID).agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
 
     run_feed(spark, OrderedFeed(pageviews_dir, PAGEVIEWS_SCHEMA, PID, lateness=DAY, handlers={"per_hour": partial}), out_dir)
     empty = spark.createDataFrame([], f"hour_start timestamp_ntz, {URL} string, {SID} bigint, n bigint")
@@ -94,8 +101,8 @@ def hourly_page_views(spark: SparkSession, pageviews_dir: str, out_dir: str) ->
 def heavy_session_alerts(spark: SparkSession, pageviews_dir: str, out_dir: str) -> DataFrame:
     """Sessions with at least ten counted views on one calendar day."""
 
-    def partial(rows: DataFrame, _: int, path: str) -> None:
-        write_partial(rows.groupBy(SID, day_of("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n")), path)
+    def partial(rows: DataFrame, path: str) -> None:
+        rows.groupBy(SID, day_of("created_at").alias("day")).agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
 
     run_feed(spark, OrderedFeed(pageviews_dir, PAGEVIEWS_SCHEMA, PID, lateness=DAY, handlers={"per_day": partial}), out_dir)
     empty = spark.createDataFrame([], f"{SID} bigint, day date, n bigint")
@@ -106,16 +113,13 @@ def heavy_session_alerts(spark: SparkSession, pageviews_dir: str, out_dir: str)
 def daily_order_revenue(spark: SparkSession, orders_dir: str, out_dir: str) -> DataFrame:
     """Orders, items, revenue and unpriced orders per day, dropping orders more than a day late."""
 
-    def partial(rows: DataFrame, _: int, path: str) -> None:
-        write_partial(
-            rows.groupBy(day_of("created_at").alias("day")).agg(
+    def partial(rows: DataFrame, path: str) -> None:
+        rows.groupBy(day_of("created_at").alias("day")).agg(
                 F.count(F.lit(1)).alias("orders"),
                 F.sum("item_purchased").cast("long").alias("items"),
                 F.sum("price_usd").alias("revenue"),
                 F.count(F.when(F.col("price_usd").isNull(), 1)).alias("unpriced_orders"),
-            ),
-            path,
-        )
+            ).write.parquet(path)
 
     run_feed(spark, OrderedFeed(orders_dir, ORDERS_SCHEMA, "order_id", lateness=DAY, handlers={"per_day": partial}), out_dir)
     empty = spark.createDataFrame([], "day date, orders bigint, items bigint, revenue decimal(22,2), unpriced_orders bigint")
@@ -144,8 +148,8 @@ def billing_test_monitor(spark: SparkSession, pageviews_dir: str, orders: DataFr
             t < F.lit(BILLING_TO).cast("timestamp_ntz")
         )
 
-    def partial(rows: DataFrame, _: int, path: str) -> None:
-        write_partial(rows.groupBy(day_of("created_at").alias("day"), URL, SID).agg(F.min("created_at").alias("first_at")), path)
+    def partial(rows: DataFrame, path: str) -> None:
+        rows.groupBy(day_of("created_at").alias("day"), URL, SID).agg(F.min("created_at").alias("first_at")).write.parquet(path)
 
     feed = OrderedFeed(
         pageviews_dir, PAGEVIEWS_SCHEMA, PID, lateness=DAY, where=in_test, handlers={"first_views": partial}
@@ -163,26 +167,45 @@ def billing_test_monitor(spark: SparkSession, pageviews_dir: str, orders: DataFr
     )
 
 
+# Sessions whose rows share a folder of the session table: a batch rewrites the folders that it touches.
+SESSIONS_PER_FOLDER = 1_000_000
+
+
+def session_flag_table(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The current session table, one row per session, or None before the first batch.
+
+    Each batch writes the folders it touches anew; the latest one counts.
+    """
+    written = read_parts(spark, out_dir, "sessions")
+    if written is None:
+        return None
+    latest = written.groupBy("folder").agg(F.max("batch").alias("batch"))
+    return written.join(latest, ["folder", "batch"], "left_semi").drop("batch")
+
+
 def session_page_flags(spark: SparkSession, pageviews_dir: str, out_dir: str) -> DataFrame:
     """Per session, which funnel pages it has reached and its latest view time; nothing is dropped as late.
 
-    Each batch writes the flags of the sessions it touched; flags only ever
-    turn on and times only grow, so the table's current row per session is the
-    maximum over its batch rows.
+    Every batch merges its views into the session table, which holds one row
+    per session at any time.
     """
+    merged = [*[F.max(n).alias(n) for n in SESSION_FLAG_PAGES], F.max("last_view_at").alias("last_view_at")]
 
-    def partial(rows: DataFrame, _: int, path: str) -> None:
+    def upsert(rows: DataFrame, path: str) -> None:
         flags = [F.max(F.col(URL).isin(*pages).cast("int")).alias(name) for name, pages in SESSION_FLAG_PAGES.items()]
-        write_partial(rows.groupBy(SID).agg(*flags, F.max("created_at").alias("last_view_at")), path)
+        new = rows.groupBy(SID).agg(*flags, F.max("created_at").alias("last_view_at"))
+        new = new.withColumn("folder", F.floor(F.col(SID) / SESSIONS_PER_FOLDER))
+        before = session_flag_table(rows.sparkSession, out_dir)
+        if before is not None:
+            new = new.unionByName(before.join(new.select("folder").distinct(), "folder", "left_semi"))
+        new.groupBy(SID, "folder").agg(*merged).write.partitionBy("folder").parquet(path)
 
-    run_feed(spark, OrderedFeed(pageviews_dir, PAGEVIEWS_SCHEMA, PID, lateness=None, handlers={"flags": partial}), out_dir)
-    cols = ", ".join(f"{n} int" for n in SESSION_FLAG_PAGES)
-    empty = spark.createDataFrame([], f"{SID} bigint, {cols}, last_view_at timestamp_ntz")
-    return (
-        _parts(spark, out_dir, "flags", empty)
-        .groupBy(SID)
-        .agg(*[F.max(n).alias(n) for n in SESSION_FLAG_PAGES], F.max("last_view_at").alias("last_view_at"))
-    )
+    run_feed(spark, OrderedFeed(pageviews_dir, PAGEVIEWS_SCHEMA, PID, lateness=None, handlers={"sessions": upsert}), out_dir)
+    table = session_flag_table(spark, out_dir)
+    if table is None:
+        cols = ", ".join(f"{n} int" for n in SESSION_FLAG_PAGES)
+        return spark.createDataFrame([], f"{SID} bigint, {cols}, last_view_at timestamp_ntz")
+    return table.select(SID, *SESSION_FLAG_PAGES, "last_view_at")
 
 
 def order_entry_page(spark: SparkSession, pageviews_dir: str, orders_dir: str, out_dir: str) -> DataFrame:
@@ -193,9 +216,9 @@ def order_entry_page(spark: SparkSession, pageviews_dir: str, orders_dir: str, o
     earliest of those per session.
     """
 
-    def entries(rows: DataFrame, _: int, path: str) -> None:
+    def entries(rows: DataFrame, path: str) -> None:
         first = F.min(F.struct(F.col("created_at").alias("at"), F.col(PID).alias("id"), F.col(URL).alias("url")))
-        write_partial(rows.groupBy(SID).agg(first.alias("e")), path)
+        rows.groupBy(SID).agg(first.alias("e")).write.parquet(path)
 
     run_feed(spark, OrderedFeed(pageviews_dir, PAGEVIEWS_SCHEMA, PID, lateness=None, handlers={"entries": entries}), f"{out_dir}/views")
     run_feed(spark, OrderedFeed(orders_dir, ORDERS_SCHEMA, "order_id", lateness=None), f"{out_dir}/orders")
@@ -219,7 +242,7 @@ def order_entry_page(spark: SparkSession, pageviews_dir: str, orders_dir: str, o
     )
 
 
-def pageview_ingest(spark: SparkSession, pageviews_dir: str, table_path: str) -> DataFrame:
+def pageview_ingest(spark: SparkSession, pageviews_dir: str, table_path: str, files_per_batch: int = 100) -> DataFrame:
     """Ingest delivered pageviews into the date-partitioned table exactly once; returns the table.
 
     Each micro-batch is merged on the pageview id (``merge_rows``), so a batch
@@ -234,7 +257,7 @@ def pageview_ingest(spark: SparkSession, pageviews_dir: str, table_path: str) ->
 
     query = (
         spark.readStream.schema(PAGEVIEWS_SCHEMA)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", files_per_batch)
         .parquet(pageviews_dir)
         .writeStream.foreachBatch(merge)
         .option("checkpointLocation", f"{table_path.rstrip('/')}/_checkpoint")

@@ -15,14 +15,15 @@ micro-batch goes through ``foreachBatch``:
    join against the counted rows. Deliveries come in id order, so only counted
    rows with an id at or above the batch's lowest id are read, which the
    Parquet scan narrows with its min/max statistics;
-5. the counted rows, the batch's largest time and any per-batch partial
-   aggregates are written to folders named after the batch id.
-
-Every write of batch ``N`` goes to that batch's own folders and is skipped when
-they already exist: a micro-batch run again after a failure reads the same
-files (Spark records each batch's files before running it), so a completed
-earlier attempt already holds the same result. The stream's checkpoint
-(in ``<out>/checkpoint``) records which files were done, so a stopped stream
+5. the counted rows and any per-batch partial aggregates are written to folders
+   of this attempt, ``<part>/batch=N/attempt=...``. Only when all of them are
+   complete does one row in the ledger name the attempt and the largest time
+   seen so far.
+
+Readers take only what the ledger names. A batch that was stopped half-way is
+run again as a new attempt, and what the stopped one left is never read. A
+batch that is in the ledger already is skipped. The stream's checkpoint (in
+``<out>/checkpoint``) records which files were done, so a stopped stream
 started again resumes at the next delivery. Spark's own watermark is not used
 to drop rows, because it only looks at earlier micro-batches and would keep
 rows that the lateness rule drops.
@@ -31,6 +32,7 @@ rows that the lateness rule drops.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -41,7 +43,12 @@ from pyspark.sql import types as T
 
 from clickpath.operators.sequence import with_high_water
 
-BatchHandler = Callable[[DataFrame, int, str], None]
+BatchHandler = Callable[[DataFrame, str], None]
+
+LEDGER = "ledger"
+LEDGER_SCHEMA = T.StructType(
+    [T.StructField("batch", T.LongType()), T.StructField("attempt", T.StringType()), T.StructField("top", T.TimestampNTZType())]
+)
 
 
 @dataclass(frozen=True)
@@ -54,7 +61,7 @@ class OrderedFeed:
     time_col: str = "created_at"
     lateness: dt.timedelta | None = dt.timedelta(hours=24)
     where: Callable[[], Column] | None = None
-    files_per_batch: int = 1
+    files_per_batch: int = 100
     handlers: dict[str, BatchHandler] = field(default_factory=dict)
 
 
@@ -68,34 +75,35 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
-def batch_path(out_dir: str, part: str, batch_id: int) -> str:
-    return f"{out_dir.rstrip('/')}/{part}/batch={batch_id}"
+def read_ledger(spark: SparkSession, out_dir: str) -> DataFrame:
+    """One row per finished batch: its attempt, and ``top``, the largest time seen up to it."""
+    path = f"{out_dir.rstrip('/')}/{LEDGER}"
+    return spark.read.schema(LEDGER_SCHEMA).parquet(path) if _exists(spark, path) else spark.createDataFrame([], LEDGER_SCHEMA)
 
 
 def read_parts(spark: SparkSession, out_dir: str, part: str, schema: T.StructType | None = None) -> DataFrame | None:
-    """All batches written to ``<out>/<part>`` with their ``batch`` column, or None if nothing yet."""
+    """What finished batches wrote to ``<out>/<part>``, with their ``batch`` column, or None if there is nothing yet."""
     path = f"{out_dir.rstrip('/')}/{part}"
     if not _exists(spark, path):
         return None
     reader = spark.read
     if schema is not None:
-        reader = reader.schema(T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())]))
-    return reader.parquet(path)
-
-
-def counted_rows(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """Every row counted so far (each id once)."""
-    df = read_parts(spark, out_dir, "counted", schema)
-    if df is None:
-        return spark.createDataFrame([], schema)
-    return df.drop("batch")
+        reader = reader.schema(T.StructType(list(schema.fields) + LEDGER_SCHEMA.fields[:2]))
+    return reader.parquet(path).join(read_ledger(spark, out_dir).select("batch", "attempt"), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def _process(feed: OrderedFeed, out_dir: str) -> Callable[[DataFrame, int], None]:
     cols = [f.name for f in feed.schema.fields]
+    out_dir = out_dir.rstrip("/")
 
     def run(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        ledger = read_ledger(spark, out_dir)
+        done = ledger.agg(F.max("batch").alias("batch"), F.max("top").alias("top")).first()
+        if done["batch"] is not None and done["batch"] >= batch_id:
+            return
+        attempt = f"a-{uuid.uuid4().hex}"
+        place = lambda part: f"{out_dir}/{part}/batch={batch_id}/attempt={attempt}"
         rows = batch.select(*cols).distinct()
         if feed.where is not None:
             rows = rows.where(feed.where())
@@ -104,28 +112,23 @@ def _process(feed: OrderedFeed, out_dir: str) -> Callable[[DataFrame, int], None
             bounds = rows.agg(F.min(feed.id_col).alias("lo"), F.max(feed.time_col).alias("top")).first()
             counted = rows
             if feed.lateness is not None and bounds["lo"] is not None:
-                earlier = read_parts(spark, out_dir, "high_water")
-                prior = None
-                if earlier is not None:
-                    prior = earlier.where(F.col("batch") < batch_id).agg(F.max("top")).first()[0]
                 hw = with_high_water(rows, feed.id_col, feed.time_col, "_hw")
-                if prior is not None:
-                    hw = hw.withColumn("_hw", F.greatest(F.col("_hw"), F.lit(prior).cast(T.TimestampNTZType())))
+                if done["top"] is not None:
+                    hw = hw.withColumn("_hw", F.greatest(F.col("_hw"), F.lit(done["top"]).cast(T.TimestampNTZType())))
                 bound = F.col("_hw") - F.expr(f"INTERVAL {int(feed.lateness.total_seconds())} SECONDS")
                 counted = hw.where(F.col("_hw").isNull() | (F.col(feed.time_col) >= bound)).drop("_hw")
             seen = read_parts(spark, out_dir, "counted", feed.schema)
             if seen is not None and bounds["lo"] is not None:
-                seen = seen.where((F.col("batch") < batch_id) & (F.col(feed.id_col) >= bounds["lo"]))
+                seen = seen.where(F.col(feed.id_col) >= bounds["lo"])
                 counted = counted.join(seen.select(feed.id_col), feed.id_col, "left_anti")
-            counted.write.mode("ignore").parquet(batch_path(out_dir, "counted", batch_id))
-            spark.createDataFrame([(bounds["top"],)], T.StructType([T.StructField("top", T.TimestampNTZType())])).write.mode(
-                "ignore"
-            ).parquet(batch_path(out_dir, "high_water", batch_id))
+            counted.write.parquet(place("counted"))
         finally:
             rows.unpersist()
-        done = spark.read.schema(feed.schema).parquet(batch_path(out_dir, "counted", batch_id))
+        written = spark.read.schema(feed.schema).parquet(place("counted"))
         for part, handler in feed.handlers.items():
-            handler(done, batch_id, batch_path(out_dir, part, batch_id))
+            handler(written, place(part))
+        top = max((t for t in (bounds["top"], done["top"]) if t is not None), default=None)
+        spark.createDataFrame([(batch_id, attempt, top)], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_dir}/{LEDGER}")
 
     return run
 
@@ -144,8 +147,3 @@ def run_feed(spark: SparkSession, feed: OrderedFeed, out_dir: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-
-
-def write_partial(df: DataFrame, path: str) -> None:
-    """Write one batch's partial aggregate into its own folder, unless a completed attempt already did."""
-    df.write.mode("ignore").parquet(path)

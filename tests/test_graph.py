@@ -1,7 +1,8 @@
-"""The dense solve of small graphs equals the distributed iteration."""
+"""Graph iterations against a direct solve of the same equations."""
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from clickpath.operators import graph
@@ -12,33 +13,36 @@ EDGES = [
     ("d", "e", 1.0), ("e", "d", 1.0),  # a loop that never reaches the goal
     ("a", "d", 1.0), ("f", "a", 2.0),  # f is only a source; b -> a -> d leaks into the loop
 ]
+NAMES = sorted({n for e in EDGES for n in e[:2]} | {"lonely"})  # lonely has no edges at all
 
 
-def _graph(spark):
-    edges = spark.createDataFrame(EDGES, "src string, dst string, weight double")
-    names = sorted({n for e in EDGES for n in e[:2]} | {"lonely"})  # lonely has no edges at all
-    nodes = spark.createDataFrame([(n,) for n in names], "node string")
-    return edges, nodes
-
-
-@pytest.mark.parametrize("solver", ["pagerank", "absorption"])
-def test_dense_matches_iteration(spark, monkeypatch, solver):
-    edges, nodes = _graph(spark)
-
-    def run():
-        if solver == "pagerank":
-            out = graph.pagerank(edges, nodes, damping=0.85)
-        else:
-            out = graph.absorption_probability(edges, nodes, target="goal", sinks=["out"])
-        return {r["node"]: r["x"] for r in out.collect()}
-
-    dense = run()
-    monkeypatch.setattr(graph, "DENSE_MAX_NODES", 0)
-    iterated = run()
-    assert set(dense) == set(iterated)
-    for k in dense:
-        assert dense[k] == pytest.approx(iterated[k], abs=1e-8)
-    if solver == "pagerank":
-        assert sum(dense.values()) == pytest.approx(1.0)
-    else:
-        assert dense["goal"] == 1.0 and dense["out"] == 0.0 and dense["d"] == 0.0 and dense["lonely"] == 0.0
+@pytest.fixture(scope="module")
+def tables(spark):
+    return spark.createDataFrame(EDGES, "src string, dst string, weight double"), spark.createDataFrame([(n,) for n in NAMES], "node string")
+
+
+def _matrix():
+    m = np.zeros((len(NAMES), len(NAMES)))
+    for a, b, w in EDGES:
+        m[NAMES.index(a), NAMES.index(b)] = w
+    return m / np.maximum(m.sum(axis=1, keepdims=True), 1e-300)
+
+
+def test_pagerank_solves_its_equations(tables):
+    got = {r["node"]: r["x"] for r in graph.pagerank(*tables, damping=0.85).collect()}
+    y = np.linalg.solve(np.eye(len(NAMES)) - 0.85 * _matrix().T, np.full(len(NAMES), 0.15 / len(NAMES)))
+    assert [got[n] for n in NAMES] == pytest.approx(list(y / y.sum()), abs=1e-8)
+
+
+def test_absorption_solves_its_equations(tables):
+    got = {r["node"]: r["x"] for r in graph.absorption_probability(*tables, target="goal", sinks=["out"]).collect()}
+    live = [NAMES.index(n) for n in "abcf"]
+    m = _matrix()
+    x = np.linalg.solve(np.eye(4) - m[np.ix_(live, live)], m[live, NAMES.index("goal")])
+    assert [got[n] for n in "abcf"] == pytest.approx(list(x), abs=1e-8)
+    assert (got["goal"], got["out"], got["d"], got["lonely"]) == (1.0, 0.0, 0.0, 0.0)
+
+
+def test_unfinished_iteration_fails(tables):
+    with pytest.raises(graph.NotConverged):
+        graph.pagerank(*tables, max_steps=8, tol=0.0)

@@ -7,8 +7,7 @@ import random
 
 import pytest
 
-from clickpath.operators import sequence
-from clickpath.operators.sequence import distinct_views, with_high_water, with_successor
+from clickpath.operators.sequence import distinct_views, sliced, with_high_water, with_successor
 
 T0 = dt.datetime(2013, 2, 1, 0, 0, 0)
 
@@ -29,13 +28,19 @@ def _views():
     return rows
 
 
-@pytest.mark.parametrize("heavy_rows", [None, 5])
-def test_successor_matches_brute_force(spark, monkeypatch, heavy_rows):
-    if heavy_rows is not None:
-        # Small enough that hours of the heavy session are cut into one-second buckets.
-        monkeypatch.setattr(sequence, "HEAVY_BUCKET_ROWS", heavy_rows)
+@pytest.fixture
+def many_slices(spark):
+    """Keep small tables in several slices, so that the heavy session is cut."""
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.unset(name)
+
+
+def test_successor_matches_brute_force(spark, many_slices):
     rows = _views()
     df = distinct_views(spark.createDataFrame(rows, "website_pageview_id bigint, created_at timestamp_ntz, website_session_id bigint, pageview_url string"))
+    assert sliced(df, "website_session_id", "created_at").where("website_session_id = 1").select("_slice").distinct().count() > 1
     got = {r.website_pageview_id: (r.next_id, r.next_url) for r in with_successor(df).collect()}
     by_session = {}
     for pid, at, sid, url in set(rows):
@@ -48,13 +53,12 @@ def test_successor_matches_brute_force(spark, monkeypatch, heavy_rows):
     assert got == want
 
 
-def test_high_water_matches_brute_force_with_sparse_ids(spark, monkeypatch):
+def test_high_water_matches_brute_force_with_sparse_ids(spark, many_slices):
     rng = random.Random(5)
     ids = list(range(1, 300)) + [10**12 + i for i in range(50)]  # a dense block and a far cluster
     times = [T0 + dt.timedelta(minutes=rng.randrange(0, 10_000)) for _ in ids]
     df = spark.createDataFrame(list(zip(ids, times)), "id bigint, at timestamp_ntz")
-    monkeypatch.setattr(sequence, "MAX_RANGES", 1000)
-    got = {r.id: r.high_water for r in with_high_water(df, "id", "at", rows_per_range=40).collect()}
+    got = {r.id: r.high_water for r in with_high_water(df, "id", "at").collect()}
     best, want = None, {}
     for i, t in sorted(zip(ids, times)):
         want[i] = best
