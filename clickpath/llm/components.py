@@ -20,18 +20,17 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
         lowest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
-        handed = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root")).distinct()
+        handed = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         lowest = handed.groupBy("node").agg(F.min("root").alias("low"))
         joined = handed.join(lowest, "node")
         edges = (
             joined.select("node", F.col("low").alias("root"))
             .unionByName(joined.where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root")))
-            .distinct()
             .checkpoint()
         )
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges
+            return edges.distinct()
         before = now
 
 

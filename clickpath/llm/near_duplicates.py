@@ -11,9 +11,11 @@ similarity of 0.75 or more. A group is everything reachable over such links.
 * In each set of classes that share a key, all are compared with one leader:
   the class whose bands are the most common there, as the text from which the
   others were made has. Candidates are confirmed on their full shingle sets.
-* Later rounds do the same with other leaders where a key still holds several
-  groups, until a round links nothing more. So the work grows with the rows
-  and not with the pairs of a large group.
+* Where a key still holds several groups, up to ``SMALL_TABLE`` classes are then
+  all compared with each other. Larger sets get other leaders, round after
+  round, until a round links nothing more. So the work grows with the rows and
+  not with the pairs of a large group. In such a large set, a document that is
+  only just similar to a few of the others, and to no leader, can stay alone.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
 
 from clickpath.llm.components import merge_labels
 from clickpath.llm.textbytes import LOWER_ASCII, SpanHasher, mix, spans_of, text_chunks
@@ -30,11 +32,10 @@ from clickpath.sources.workspace import new_run_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
+SMALL_TABLE = 64
 #: Bands per collection. Each of the BANDS ** 2 pairs of a left and a right band is a table key.
 BANDS = 12
 ROWS = 2
-#: Of the 48 minima, 36 agree on average at a similarity of 0.75, with a standard deviation of 3.
-MIN_MARKS = 24
 
 WORD_BYTES = np.ones(256, bool)
 WORD_BYTES[[32, *range(9, 14)]] = False
@@ -60,48 +61,36 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.
     return np.concatenate(sets) if sets else sums, np.fromiter(map(len, sets), np.int64, len(sets))
 
 
-def band_hashes(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For every non-empty set its left and right bands, each hashing ROWS minima, and a byte of each minimum."""
+def band_hashes(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A row of left and right bands for every non-empty set, each hashing ROWS minima."""
     heads = (np.cumsum(sizes) - sizes)[sizes > 0]
     bands = np.zeros((len(heads), 2 * BANDS), np.uint64)
-    marks = np.zeros((len(heads), 2 * BANDS * ROWS), np.uint8)
     if len(heads):
         for k in range(2 * BANDS * ROWS):
             least = mix(np.minimum.reduceat((shingles ^ _MASKS[k]) * _FACTORS[k], heads))
             bands[:, k // ROWS] = mix(bands[:, k // ROWS] + least)
-            marks[:, k] = least & np.uint64(255)
-    return bands, marks
+    return bands
 
 
-SKETCH = StructType([StructField(n, LongType()) for n in ("n_shingles", "set_low", "set_high")]).add("bands", ArrayType(LongType())).add("marks", BinaryType())
+SKETCH = StructType([StructField(n, LongType()) for n in ("n_shingles", "set_low", "set_high")]).add("bands", ArrayType(LongType()))
 
 
 @F.arrow_udf(SKETCH)
 def _sketch(texts: pa.Array) -> pa.Array:
-    sizes, sums, bands, marks = [], [], [], []
+    sizes, sums, bands = [], [], []
     for _, data, offsets in text_chunks(texts):
         shingles, counts = shingle_sets(data, offsets)
         ends = np.concatenate([np.zeros((2, 1), np.uint64), np.cumsum([mix(shingles ^ m) for m in _MASKS[:2]], axis=1, dtype=np.uint64)], axis=1)
         stops = np.cumsum(counts)
         sizes.append(counts)
         sums.append(ends[:, stops] - ends[:, stops - counts])
-        for kept, new in zip((bands, marks), band_hashes(shingles, counts)):
-            kept.append(new)
+        bands.append(band_hashes(shingles, counts))
     counts = np.concatenate(sizes) if sizes else np.zeros(0, np.int64)
     low, high = np.concatenate(sums, axis=1).view(np.int64) if sums else np.zeros((2, 0), np.int64)
     flat = np.concatenate(bands).view(np.int64).ravel() if bands else np.zeros(0, np.int64)
     stops = np.concatenate([[0], np.cumsum((counts > 0) * 2 * BANDS)])
     lists = pa.ListArray.from_arrays(pa.array(stops, pa.int32()), pa.array(flat))
-    rows = iter(np.concatenate(marks)) if marks else iter(())
-    bytes_ = pa.array([next(rows).tobytes() if n else b"" for n in counts.tolist()], pa.binary())
-    return pa.StructArray.from_arrays([pa.array(counts), pa.array(low), pa.array(high), lists, bytes_], SKETCH.names)
-
-
-@F.arrow_udf(BooleanType())
-def _plausible(one: pa.Array, other: pa.Array) -> pa.Array:
-    """Whether enough minima agree; of linked documents, fewer than one in ten thousand miss this."""
-    marks = [np.frombuffer(b"".join(x.to_pylist()), np.uint8).reshape(len(x), -1) for x in (one, other)]
-    return pa.array((marks[0] == marks[1]).sum(axis=1) >= MIN_MARKS)
+    return pa.StructArray.from_arrays([pa.array(counts), pa.array(low), pa.array(high), lists], SKETCH.names)
 
 
 @F.arrow_udf(BooleanType())
@@ -122,31 +111,38 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _table_keys(classes: DataFrame) -> DataFrame:
-    """(class_id, weight, key) for all pairs of a left and a right band that other classes share too.
+    """(class_id, n_shingles, weight, key) for all pairs of a left and a right band that other classes share too.
 
     The weight says how common a class's bands are. A band that no other class
     has can't be part of a shared key, so most documents end here.
     """
-    bands = classes.select("class_id", F.posexplode("bands").alias("place", "band")).select(
-        "class_id", F.shiftleft(F.col("place").cast("long"), 58).bitwiseOR(F.shiftrightunsigned("band", 6)).alias("band")
+    bands = classes.select("class_id", "n_shingles", F.posexplode("bands").alias("place", "band")).select(
+        "class_id", "n_shingles", F.shiftleft(F.col("place").cast("long"), 58).bitwiseOR(F.shiftrightunsigned("band", 6)).alias("band")
     )
     shared = bands.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1")
-    kept = bands.join(shared, "band").groupBy("class_id").agg(F.sum("classes").alias("weight"), F.collect_list("band").alias("bands"))
+    kept = bands.join(shared, "band").groupBy("class_id", "n_shingles").agg(F.sum("classes").alias("weight"), F.collect_list("band").alias("bands"))
     border = F.lit(BANDS << 58)
     return (
-        kept.select("class_id", "weight", F.explode(F.filter("bands", lambda b: b < border)).alias("left"), F.filter("bands", lambda b: b >= border).alias("rights"))
-        .select("class_id", "weight", "left", F.explode("rights").alias("right"))
-        .select("class_id", "weight", F.xxhash64("left", "right").alias("key"))
+        kept.select("class_id", "n_shingles", "weight", F.explode(F.filter("bands", lambda b: b < border)).alias("left"), F.filter("bands", lambda b: b >= border).alias("rights"))
+        .select("class_id", "n_shingles", "weight", "left", F.explode("rights").alias("right"))
+        .select("class_id", "n_shingles", "weight", F.xxhash64("left", "right").alias("key"))
     )
 
 
+def _distinct_tables(keys: DataFrame) -> DataFrame:
+    """Only one of the keys that the same classes share; two similar documents alone have dozens in common."""
+    members = [F.bit_xor(F.xxhash64(F.lit(seed), F.col("class_id"))).alias(f"members_{seed}") for seed in (1, 2)]
+    shared = keys.groupBy("key").agg(F.count("*").alias("classes"), *members).where("classes > 1")
+    return keys.join(shared.groupBy("classes", "members_1", "members_2").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+
+
 def _with_leaders(keys: DataFrame, priority: Column) -> DataFrame:
     """Rows of the keys that still hold several groups, with the class of the highest priority there."""
     leaders = (
         keys.groupBy("key")
-        .agg(F.max(F.struct(priority.alias("priority"), "class_id", "group_id")).alias("leader"), F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+        .agg(F.max(F.struct(priority.alias("priority"), "class_id", "group_id", "n_shingles")).alias("leader"), F.min("group_id").alias("low"), F.max("group_id").alias("high"), F.count("*").alias("classes"))
         .where("low < high")
-        .select("key", F.col("leader.class_id").alias("leader_id"), F.col("leader.group_id").alias("leader_group"))
+        .select("key", "classes", F.col("leader.class_id").alias("leader_id"), F.col("leader.group_id").alias("leader_group"), F.col("leader.n_shingles").alias("leader_size"))
     )
     return keys.join(leaders, "key")
 
@@ -170,34 +166,42 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     same_set = ["n_shingles", "set_low", "set_high"]
     classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
     members = sketches.select("doc_id", *same_set).join(classes, same_set, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
-    firsts = sketches.select(F.col("doc_id").alias("class_id"), "bands").join(classes.select("class_id"), "class_id", "left_semi")
-    keys = stored(_table_keys(firsts), "keys")
+    firsts = sketches.select(F.col("doc_id").alias("class_id"), "n_shingles", "bands").join(classes.select("class_id"), "class_id", "left_semi")
+    keys = stored(_distinct_tables(_table_keys(firsts)), "keys")
 
     groups = stored(keys.select("class_id").distinct().withColumn("group_id", F.col("class_id")), "groups")
-    facts = sketches.select(F.col("doc_id").alias("class_id"), "n_shingles", "marks").join(groups.select("class_id"), "class_id", "left_semi")
-    facts = stored(facts, "facts")
     texts = documents.select(F.col("doc_id").alias("class_id"), "text").join(groups.select("class_id"), "class_id", "left_semi")
     texts = stored(texts, "texts")
-    of_leader = lambda table: table.select(*[F.col(c).alias("leader_id" if c == "class_id" else f"leader_{c}") for c in table.columns])
-    near = F.greatest("n_shingles", "leader_n_shingles") * MIN_PERCENT <= F.least("n_shingles", "leader_n_shingles") * 100
+    leader_texts = texts.select(F.col("class_id").alias("leader_id"), F.col("text").alias("leader_text"))
     compared, turn = None, 0
+    pair = ["class_id", "leader_id", "group_id", "leader_group"]
+    near = F.greatest("n_shingles", "leader_size") * MIN_PERCENT <= F.least("n_shingles", "leader_size") * 100
+    apart = F.col("group_id") != F.col("leader_group")
     while True:
+        if turn > 1:
+            keys = keys.where(F.col("classes") > SMALL_TABLE)
         priority = F.xxhash64("class_id", F.lit(turn)) if turn else F.col("weight")
-        keys = stored(_with_leaders(keys.select("class_id", "weight", "key").join(groups, "class_id"), priority), f"keys-{turn}")
-        pairs = keys.where("group_id != leader_group").select("class_id", "leader_id", "group_id", "leader_group").distinct()
+        keys = stored(_with_leaders(keys.select("class_id", "n_shingles", "weight", "key").join(groups, "class_id"), priority), f"keys-{turn}")
+        pairs = keys.where(apart & near).select(pair)
+        if turn == 1:
+            small = keys.where(F.col("classes") <= SMALL_TABLE).select("key", "class_id", "group_id", "n_shingles")
+            others = small.toDF("key", "leader_id", "leader_group", "leader_size")
+            pairs = pairs.unionByName(small.join(others, "key").where(apart & near & (F.col("class_id") < F.col("leader_id"))).select(pair))
         pairs = pairs.withColumn("low", F.least("class_id", "leader_id")).withColumn("high", F.greatest("class_id", "leader_id")).dropDuplicates(["low", "high"])
         if compared is not None:
             pairs = pairs.join(compared, ["low", "high"], "left_anti")
         pairs = stored(pairs, f"pairs-{turn}")
+        if turn > 1 and pairs.isEmpty():
+            break
         compared = pairs.select("low", "high") if compared is None else compared.unionByName(pairs.select("low", "high"))
         links = (
-            pairs.join(facts, "class_id").join(of_leader(facts), "leader_id").where(near & _plausible("marks", "leader_marks"))
-            .select("class_id", "leader_id", "group_id", "leader_group")
-            .join(texts, "class_id").join(of_leader(texts), "leader_id").where(_alike("text", "leader_text"))
+            pairs.join(texts, "class_id")
+            .join(leader_texts, "leader_id")
+            .where(_alike("text", "leader_text"))
             .select(F.col("group_id").alias("one"), F.col("leader_group").alias("other"))
         )
-        links = stored(links.distinct(), f"links-{turn}")
-        if links.isEmpty():
+        links = stored(links, f"links-{turn}")
+        if turn and links.isEmpty():
             break
         turn += 1
         groups = stored(merge_labels(groups, "group_id", links), f"groups-{turn}")

@@ -4,7 +4,7 @@ The rows of each source are shuffled by a seeded hash and ranked. Their ranks
 divided by the source's size spread every source evenly over the interval from
 0 to 1. Sorted by these fractions, the sources interleave in proportion, so any
 cut into equal parts gives parts of the same mixture: per source, shards differ
-by about one row.
+by one or two rows.
 
 Ranks over the whole table never need one task per source: hashes and fractions
 are uniform, so equal slices of their range hold about equally many rows. Each
