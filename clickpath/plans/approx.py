@@ -65,10 +65,12 @@ def approx_daily_sessions_by_channel(spark: SparkSession, root: str) -> DataFram
     """Approximate daily viewing sessions per source and campaign, with exact view counts."""
     t = read_web_tables(spark, root)
     v = distinct_views(t.pageviews).select(PID, SID, day_of("created_at").alias("day"))
-    joined = v.join(t.sessions.select(SID, "utm_source", "utm_campaign"), SID)
+    # One row per session and day before the join, so a busy session stays small.
+    per_day = v.groupBy(SID, "day").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_day.join(t.sessions.select(SID, "utm_source", "utm_campaign"), SID)
     keys = ["day", "utm_source", "utm_campaign"]
     sessions = approx_distinct(joined, keys, {"viewing_sessions": SID})
-    views = joined.groupBy(*keys).agg(F.count(F.lit(1)).alias("views"))
+    views = joined.groupBy(*keys).agg(F.sum("n").alias("views"))
     a, b = sessions.alias("a"), views.alias("b")
     return a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]).select(
         *[F.col(f"a.{k}").alias(k) for k in keys], "viewing_sessions", "views"

@@ -20,6 +20,7 @@ from clickpath.operators.funnel import first_label, page_flags, step_counts, ste
 from clickpath.plans import shop
 from clickpath.plans.sqltext import rate_sql
 from clickpath.sources.tables import WebTables, read_web_tables
+from clickpath.sources.workspace import new_run_dir
 
 SID = "website_session_id"
 URL = "pageview_url"
@@ -91,9 +92,15 @@ FROM flags
 """
 
 
-def lander_test_funnel(spark: SparkSession, root: str) -> DataFrame:
-    """Landing-test funnel by entry segment: sessions reaching each step and step click-through rates."""
-    counts = lander_funnel_counts(lander_funnel_flags(read_web_tables(spark, root)))
+def lander_test_funnel(spark: SparkSession, root: str, flags_path: str | None = None) -> DataFrame:
+    """Landing-test funnel by entry segment: sessions reaching each step and step click-through rates.
+
+    The per-session flags are kept as a table in ``flags_path``, a new folder of
+    the shared workspace by default, and the funnel is counted from it.
+    """
+    flags_path = flags_path or new_run_dir(spark, "funnel-flags")
+    lander_funnel_flags(read_web_tables(spark, root)).write.parquet(flags_path)
+    counts = lander_funnel_counts(spark.read.parquet(flags_path))
     return step_rates(counts, REACHED, RATES).select("segment", "sessions", *REACHED, *RATES)
 
 

@@ -26,6 +26,7 @@ from clickpath.operators.conversion import conversion_summary, count_if, sum_if,
 from clickpath.plans import shop
 from clickpath.plans.sqltext import money_sql, rate_sql
 from clickpath.sources.tables import read_web_tables
+from clickpath.sources.workspace import new_run_dir
 
 SID = "website_session_id"
 MONEY = "decimal(22,2)"
@@ -213,11 +214,14 @@ def channel_mix(sessions: DataFrame, population: Column) -> DataFrame:
 
 
 def channel_monthly_trend(spark: SparkSession, root: str, channel_list_path: str | None = None) -> DataFrame:
-    """Monthly sessions by channel before the cutoff; writes the channel list to a new ``channel_list_path`` if given."""
+    """Monthly sessions by channel before the cutoff.
+
+    The list of channels that the columns were chosen from is kept as a table in
+    ``channel_list_path``, a new folder of the shared workspace by default.
+    """
     t = read_web_tables(spark, root)
     pop = shop.BEFORE_CUTOFF.contains("created_at")
-    if channel_list_path is not None:
-        channel_list(t.sessions, pop).write.parquet(channel_list_path)
+    channel_list(t.sessions, pop).write.parquet(channel_list_path or new_run_dir(spark, "channel-list"))
     return channel_mix(t.sessions, pop)
 
 

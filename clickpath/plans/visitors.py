@@ -15,6 +15,7 @@ from clickpath.functions.calendar import month_start, seconds_between
 from clickpath.functions.channels import channel_group
 from clickpath.functions.ratios import rate
 from clickpath.operators.conversion import orders_by_session
+from clickpath.operators.sequence import with_successor
 from clickpath.plans.sqltext import rate_sql
 from clickpath.plans.traffic import CHANNEL_SQL
 from clickpath.sources.tables import read_web_tables
@@ -33,17 +34,12 @@ def user_visit_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per visitor: sessions, first and last visit, orders, revenue and days until the second visit."""
     t = read_web_tables(spark, root)
     s = t.sessions.select(SID, UID, "created_at")
-    first = s.groupBy(UID).agg(
-        F.count(F.lit(1)).alias("sessions"), F.min("created_at").alias("first_visit"), F.max("created_at").alias("last_visit")
-    )
-    # The second-earliest start: the earliest after the first, or the first itself if it occurs twice.
-    second = (
-        s.join(first.select(UID, "first_visit"), UID)
-        .groupBy(UID)
-        .agg(
-            F.count(F.when(F.col("created_at") == F.col("first_visit"), 1)).alias("_at_first"),
-            F.min(F.when(F.col("created_at") > F.col("first_visit"), F.col("created_at"))).alias("_after"),
-        )
+    followed = with_successor(s, key=UID, ts="created_at", id_col=SID, value=SID)
+    first = followed.groupBy(UID).agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.min("created_at").alias("first_visit"),
+        F.max("created_at").alias("last_visit"),
+        F.min(F.struct("created_at", SID, "next_at")).getField("next_at").alias("second_visit"),
     )
     orders = (
         orders_by_session(t.orders)
@@ -51,10 +47,8 @@ def user_visit_summary(spark: SparkSession, root: str) -> DataFrame:
         .groupBy(UID)
         .agg(F.sum("n_orders").alias("orders"), F.sum("revenue").cast(MONEY).alias("revenue"))
     )
-    second_visit = F.when(F.col("_at_first") >= 2, F.col("first_visit")).otherwise(F.col("_after"))
     return (
-        first.join(second, UID)
-        .join(orders, UID, "left")
+        first.join(orders, UID, "left")
         .select(
             UID,
             "sessions",
@@ -62,7 +56,7 @@ def user_visit_summary(spark: SparkSession, root: str) -> DataFrame:
             "last_visit",
             F.coalesce("orders", F.lit(0).cast("long")).alias("orders"),
             F.coalesce("revenue", F.lit(0).cast(MONEY)).alias("revenue"),
-            F.floor(seconds_between(F.col("first_visit"), second_visit) / DAY_SECONDS).cast("long").alias(
+            F.floor(seconds_between("first_visit", "second_visit") / DAY_SECONDS).cast("long").alias(
                 "days_to_second_visit"
             ),
         )
