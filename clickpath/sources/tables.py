@@ -53,7 +53,43 @@ ORDERS_SCHEMA = T.StructType(
     ]
 )
 
-SCHEMAS = {SESSIONS: SESSIONS_SCHEMA, PAGEVIEWS: PAGEVIEWS_SCHEMA, ORDERS: ORDERS_SCHEMA}
+PRODUCTS_SCHEMA = T.StructType(
+    [
+        T.StructField("product_id", T.LongType()),
+        T.StructField("product_name", T.StringType()),
+        T.StructField("page_url", T.StringType()),
+        T.StructField("launch_date", T.DateType()),
+    ]
+)
+
+ITEMS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("product_id", T.LongType()),
+        T.StructField("is_primary_item", T.IntegerType()),
+        T.StructField("price_usd", T.DecimalType(12, 2)),
+        T.StructField("cogs_usd", T.DecimalType(12, 2)),
+    ]
+)
+
+REFUNDS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_item_refund_id", T.LongType()),
+        T.StructField("created_at", T.TimestampNTZType()),
+        T.StructField("order_item_id", T.LongType()),
+        T.StructField("refund_amount_usd", T.DecimalType(12, 2)),
+    ]
+)
+
+SCHEMAS = {
+    SESSIONS: SESSIONS_SCHEMA,
+    PAGEVIEWS: PAGEVIEWS_SCHEMA,
+    ORDERS: ORDERS_SCHEMA,
+    "products": PRODUCTS_SCHEMA,
+    "order_items": ITEMS_SCHEMA,
+    "order_item_refunds": REFUNDS_SCHEMA,
+}
 
 
 class SchemaMismatch(ValueError):
@@ -83,7 +119,7 @@ def check_schema(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = False) -> DataFrame:
-    """Read one of the three tables under ``root`` with its declared schema."""
+    """Read one of the shop's tables under ``root`` with its declared schema."""
     path = table_path(root, name)
     schema = SCHEMAS[name]
     if validate:

@@ -10,7 +10,7 @@ def duck(sf_dir: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("website_sessions", "website_pageviews", "web_orders"):
+    for name in ("website_sessions", "website_pageviews", "web_orders", "products", "order_items", "order_item_refunds"):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf_dir}/{name}.parquet')")
     return con
 

@@ -22,6 +22,7 @@ PLAN_MODULES = [
     "clickpath.plans.quality",
     "clickpath.plans.visitors",
     "clickpath.plans.products",
+    "clickpath.plans.items",
     "clickpath.plans.pages",
     "clickpath.plans.loads",
     "clickpath.plans.report",
