@@ -15,22 +15,19 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     length. Minima are combined before each shuffle, so a node with very many
     neighbours does no harm.
     """
+    pair = lambda node, root: F.struct(F.col(node).alias("node"), F.col(root).alias("root"))
     edges = links.where("one != other").select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root")).distinct()
     before = None
     while True:
-        both = edges.unionByName(edges.select(F.col("root").alias("node"), F.col("node").alias("root")))
+        both = edges.select(F.inline(F.array(pair("node", "root"), pair("root", "node"))))
         lowest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("node", "low"))
         handed = both.join(lowest, "node").where("root > node").select(F.col("root").alias("node"), F.col("low").alias("root"))
         lowest = handed.groupBy("node").agg(F.min("root").alias("low"))
         joined = handed.join(lowest, "node")
-        edges = (
-            joined.select("node", F.col("low").alias("root"))
-            .unionByName(joined.where("root != low").select(F.col("root").alias("node"), F.col("low").alias("root")))
-            .checkpoint()
-        )
+        edges = joined.select(F.inline(F.array(pair("node", "low"), pair("root", "low")))).where("node != root").distinct().checkpoint()
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
         if now == before:
-            return edges.distinct()
+            return edges
         before = now
 
 
