@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from clickpath.functions.channels import canonical_tag
 from clickpath.sources.appends import append_batches, merge_rows, read_ledger, read_pageview_table
 from clickpath.sources.loaders import load_orders, load_pageviews, load_sessions, read_loaded
 from clickpath.sources.tables import ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA, SchemaMismatch
@@ -99,3 +100,16 @@ def test_appends_are_idempotent_and_resume(spark, tmp_path):
     got = sorted(r.website_pageview_id for r in read_pageview_table(spark, table).collect())
     assert got == [1, 2, 3]
     assert sorted(r.batch_id for r in read_ledger(spark, table).collect()) == ["d1", "d1-again", "d2"]
+
+
+def test_load_fails_if_any_file_has_another_schema(spark, tmp_path):
+    raw = str(tmp_path / "raw_mixed")
+    _sessions(spark).coalesce(1).write.parquet(raw)
+    _sessions(spark).drop("http_referer").coalesce(1).write.mode("append").parquet(raw)
+    with pytest.raises(SchemaMismatch):
+        load_sessions(spark, raw, str(tmp_path / "s"), str(tmp_path / "q"))
+
+
+def test_tags_lose_all_surrounding_white_space(spark):
+    rows = spark.createDataFrame([("\tGSearch\n",), ("  non brand ",), (None,)], "tag string")
+    assert [r[0] for r in rows.select(canonical_tag("tag")).collect()] == ["gsearch", "non brand", None]
