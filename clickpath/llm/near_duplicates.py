@@ -11,11 +11,13 @@ similarity of 0.75 or more. A group is everything reachable over such links.
 * In each set of classes that share a key, all are compared with one leader:
   the class whose bands are the most common there, as the text from which the
   others were made has. Candidates are confirmed on their full shingle sets.
-* Where a key still holds several groups, up to ``SMALL_TABLE`` classes are then
-  all compared with each other. Larger sets get other leaders, round after
-  round, until a round links nothing more. So the work grows with the rows and
-  not with the pairs of a large group. In such a large set, a document that is
-  only just similar to a few of the others, and to no leader, can stay alone.
+  Further rounds with other leaders follow while they link much.
+* Leaders only save work. All classes that share a key and are still in
+  different groups are then compared with each other, in blocks of bounded size.
+  This takes a few bits per shingle: each shingle flips one bit of a map, so two
+  maps never differ in more bits than the sets do in shingles. Only pairs that
+  may be similar enough by that go on to the comparison of the full sets, and
+  none that is similar enough is missed.
 """
 
 from __future__ import annotations
@@ -24,7 +26,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
 
 from clickpath.llm.components import merge_labels
 from clickpath.llm.textbytes import LOWER_ASCII, SpanHasher, mix, spans_of, text_chunks
@@ -32,7 +34,12 @@ from clickpath.sources.workspace import new_run_dir
 
 SHINGLE_WORDS = 5
 MIN_PERCENT = 75
-SMALL_TABLE = 64
+#: Another leader is tried if more than one in so many comparisons with the last one linked two groups.
+LINKING = 100
+#: Classes of one key that are compared with as many others of it at a time.
+BLOCK = 1024
+#: Least number of bits per shingle in a parity map.
+MAP_BITS = 4
 #: Bands per collection. Each of the BANDS ** 2 pairs of a left and a right band is a table key.
 BANDS = 12
 ROWS = 2
@@ -110,6 +117,60 @@ def _sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([x for x, _ in parts]), np.concatenate([x for _, x in parts])
 
 
+def parity_maps(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bytes of the parity maps of all sets, one after the other, and their number per set.
+
+    A map has a power of two of bits, so half of a larger one, combined with
+    the other half, is the map that the set has in the next smaller size.
+    """
+    bits = 64 << np.ceil(np.log2(np.maximum(sizes * MAP_BITS / 64, 1))).astype(np.int64)
+    places = np.repeat(np.cumsum(bits) - bits, sizes) + (shingles & np.repeat(bits - 1, sizes).astype(np.uint64)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=bits.sum()) & 1 == 1, bitorder="little"), bits // 8
+
+
+@F.arrow_udf(BinaryType())
+def _parity(texts: pa.Array) -> pa.Array:
+    found = []
+    for _, data, offsets in text_chunks(texts):
+        maps, lengths = parity_maps(*shingle_sets(data, offsets))
+        stops = np.cumsum(lengths)
+        found += [maps[a:b].tobytes() for a, b in zip((stops - lengths).tolist(), stops.tolist())]
+    return pa.array(found, pa.binary())
+
+
+PAIR = "class_id long, leader_id long, group_id long, leader_group long"
+
+
+def possible_links(rows: pa.Table) -> pa.Table:
+    """Pairs of classes in different groups whose sizes and parity maps allow enough similarity.
+
+    The rows are one block of a key, or two of which each class is compared with those of the other.
+    """
+    ids, groups, sizes, blocks = (rows[c].to_numpy() for c in ("class_id", "group_id", "n_shingles", "block"))
+    maps = [np.frombuffer(m, np.uint64) for m in rows["parity"].to_pylist()]
+    words = np.fromiter(map(len, maps), np.int64, len(maps))
+    two_blocks = blocks.min() < blocks.max()
+    ones, others = [], []
+    for length in np.unique(words).tolist():
+        own, wide = np.flatnonzero(words == length), np.flatnonzero(words == 2 * length)
+        order = np.concatenate([own, wide])
+        # One column per class, so that all steps run along the classes.
+        table = np.stack([maps[k] for k in own] + [maps[k][:length] ^ maps[k][length:] for k in wide], axis=1)
+        facing = {b: np.flatnonzero(blocks[order] != b) if two_blocks else np.arange(len(order)) for b in np.unique(blocks[own]).tolist()}
+        tables = {b: (order[at], np.ascontiguousarray(table[:, at])) for b, at in facing.items()}
+        for place, one in enumerate(own.tolist()):
+            first = np.searchsorted(facing[blocks[one]], place + 1)
+            rest, columns = (x[..., first:] for x in tables[blocks[one]])
+            apart = np.bitwise_count(columns ^ table[:, place, None]).sum(axis=0, dtype=np.int64)
+            apart = np.maximum(apart, np.abs(sizes[rest] - sizes[one]))
+            # Similar sets differ in at most this share of their summed sizes.
+            alike = (apart * (100 + MIN_PERCENT) <= (sizes[rest] + sizes[one]) * (100 - MIN_PERCENT)) & (groups[rest] != groups[one])
+            others.append(rest[alike])
+            ones.append(np.full(len(others[-1]), one))
+    one, other = np.concatenate(ones), np.concatenate(others)
+    return pa.table({"class_id": ids[one], "leader_id": ids[other], "group_id": groups[one], "leader_group": groups[other]})
+
+
 def _table_keys(classes: DataFrame) -> DataFrame:
     """(class_id, n_shingles, weight, key) for all pairs of a left and a right band that other classes share too.
 
@@ -173,38 +234,43 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     texts = documents.select(F.col("doc_id").alias("class_id"), "text").join(groups.select("class_id"), "class_id", "left_semi")
     texts = stored(texts, "texts")
     leader_texts = texts.select(F.col("class_id").alias("leader_id"), F.col("text").alias("leader_text"))
-    compared, turn = None, 0
     pair = ["class_id", "leader_id", "group_id", "leader_group"]
     near = F.greatest("n_shingles", "leader_size") * MIN_PERCENT <= F.least("n_shingles", "leader_size") * 100
     apart = F.col("group_id") != F.col("leader_group")
-    while True:
-        if turn > 1:
-            keys = keys.where(F.col("classes") > SMALL_TABLE)
-        priority = F.xxhash64("class_id", F.lit(turn)) if turn else F.col("weight")
-        keys = stored(_with_leaders(keys.select("class_id", "n_shingles", "weight", "key").join(groups, "class_id"), priority), f"keys-{turn}")
-        pairs = keys.where(apart & near).select(pair)
-        if turn == 1:
-            small = keys.where(F.col("classes") <= SMALL_TABLE).select("key", "class_id", "group_id", "n_shingles")
-            others = small.toDF("key", "leader_id", "leader_group", "leader_size")
-            pairs = pairs.unionByName(small.join(others, "key").where(apart & near & (F.col("class_id") < F.col("leader_id"))).select(pair))
-        pairs = pairs.withColumn("low", F.least("class_id", "leader_id")).withColumn("high", F.greatest("class_id", "leader_id")).dropDuplicates(["low", "high"])
-        if compared is not None:
-            pairs = pairs.join(compared, ["low", "high"], "left_anti")
-        pairs = stored(pairs, f"pairs-{turn}")
-        if turn > 1 and pairs.isEmpty():
-            break
-        compared = pairs.select("low", "high") if compared is None else compared.unionByName(pairs.select("low", "high"))
+
+    def confirmed(pairs: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+        """The pairs, each once, and the groups that those of them link which are similar enough."""
+        pairs = pairs.withColumn("low", F.least("class_id", "leader_id")).withColumn("high", F.greatest("class_id", "leader_id"))
+        pairs = stored(pairs.dropDuplicates(["low", "high"]), f"pairs-{name}")
         links = (
             pairs.join(texts, "class_id")
             .join(leader_texts, "leader_id")
             .where(_alike("text", "leader_text"))
             .select(F.col("group_id").alias("one"), F.col("leader_group").alias("other"))
         )
-        links = stored(links, f"links-{turn}")
-        if turn and links.isEmpty():
-            break
+        return pairs, stored(links, f"links-{name}")
+
+    turn = 0
+    while True:
+        priority = F.xxhash64("class_id", F.lit(turn)) if turn else F.col("weight")
+        keys = stored(_with_leaders(keys.select("class_id", "n_shingles", "weight", "key").join(groups, "class_id"), priority), f"keys-{turn}")
+        pairs, links = confirmed(keys.where(apart & near).select(pair), str(turn))
+        if turn and links.count() * LINKING <= pairs.count():
+            break  # comparing all finds these few links again
         turn += 1
         groups = stored(merge_labels(groups, "group_id", links), f"groups-{turn}")
+        keys = keys.where("classes > 2")  # two classes have been compared by now
+
+    maps = stored(texts.join(keys.select("class_id").distinct(), "class_id", "left_semi").select("class_id", _parity("text").alias("parity")), "maps")
+    blocks = F.ceil(F.col("classes") / BLOCK)
+    dealt = (
+        keys.select("key", "class_id", "group_id", "n_shingles", F.pmod(F.xxhash64("class_id"), blocks).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("facing"))
+        .withColumn("low", F.least("block", "facing"))
+        .withColumn("high", F.greatest("block", "facing"))
+    )
+    possible = dealt.join(maps, "class_id").groupBy("key", "low", "high").applyInArrow(possible_links, PAIR)
+    _, links = confirmed(possible, "all")
+    groups = merge_labels(groups, "group_id", links)
     return members.join(groups, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("group_id", "class_id").alias("component_id"))
 
 

@@ -5,10 +5,13 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+import pytest
 from documents import prose, table
 
 from clickpath.llm.components import smallest_reachable
-from clickpath.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
+from clickpath.llm.near_duplicates import band_hashes, near_duplicate_groups, parity_maps, possible_links, shingle_sets, without_near_duplicates
 
 
 def _sets(texts):
@@ -50,6 +53,58 @@ def test_groups_match_all_pairs(spark):
     assert {r.doc_id for r in kept.collect()} == set(_groups(sets))
 
 
+def _hashed(text):
+    return shingle_sets(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
+
+
+def test_links_within_a_large_family(spark):
+    """All texts share all keys, so only comparisons can tell the 20 linked pairs from the 60 texts that are too far from any other."""
+    words = prose(1, 800).split()
+    bands = band_hashes(*_hashed(" ".join(words)))
+
+    def edited(places):
+        text = list(words)
+        for place in places:
+            for k in range(40):
+                before, text[place] = text[place], f"new{rng.randrange(10**9)}"
+                if (band_hashes(*_hashed(" ".join(text))) == bands).all():
+                    break
+                text[place] = before
+        return " ".join(text)
+
+    rng = random.Random(1)
+    free = [p for p in range(5, 795, 5) if edited([p]) != " ".join(words)]
+    texts = []
+    for k in range(80):
+        places = rng.sample(free, 19)
+        texts += [edited(places) for _ in range(2 if k < 20 else 1)]
+    expected = _groups(_sets(texts))
+    assert len(set(expected)) == 80
+    got = {r.doc_id: r.component_id for r in near_duplicate_groups(table(spark, texts)).collect()}
+    assert got == dict(enumerate(expected))
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_no_similar_pair_is_ruled_out(blocks):
+    base = prose(1, 280)  # sizes on both sides of a step in the size of the maps
+    texts = [" ".join(_edited(base, k % 12, k).split(" ")[: 280 - k % 50]) for k in range(150)]
+    hashed = [_hashed(t)[0] for t in texts]
+    sizes = np.array([len(x) for x in hashed])
+    data, lengths = parity_maps(np.concatenate(hashed), sizes)
+    assert len(set(lengths.tolist())) > 1
+    stops = np.cumsum(lengths)
+    ids = np.arange(len(texts))
+    rows = pa.table({"class_id": ids, "group_id": ids, "n_shingles": sizes, "block": ids % blocks, "parity": [data[b - n : b].tobytes() for b, n in zip(stops, lengths)]})
+    found = []
+    for low in range(blocks):
+        for high in range(low, blocks):
+            pairs = possible_links(rows.filter(pa.array((ids % blocks == low) | (ids % blocks == high))))
+            found += [(min(a, b), max(a, b)) for a, b in zip(pairs["class_id"].to_pylist(), pairs["leader_id"].to_pylist())]
+    similar = {(i, j) for j in range(len(texts)) for i in range(j) if 100 * len(set(hashed[i]) & set(hashed[j])) >= 75 * len(set(hashed[i]) | set(hashed[j]))}
+    assert similar and similar <= set(found)
+    assert len(found) == len(set(found)) < len(texts) * (len(texts) - 1) / 2
+
+
 def test_empty_table(spark):
     assert near_duplicate_groups(table(spark, ["x"]).where("false")).count() == 0
 
