@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+from bisect import bisect_right
 from functools import lru_cache
 from math import log10
 
@@ -114,21 +115,21 @@ def log_guesses(value: str, known: dict[str, float]) -> float:
 def secret_spans(text: str, known: dict[str, float], min_log_guesses: float = MIN_LOG_GUESSES) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets in order; positions count characters.
 
-    Values in a credential context are listed only outside the spans of the
-    other kinds.
+    Values in a credential context are listed unless spans of the other kinds
+    cover them; those end at the first sign that is unusual in a key.
     """
     spans = [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
     if ":" not in text and "=" not in text:
         return sorted(spans)  # nothing is named or assigned here
     spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
-    taken = list(spans)
     for pattern in (CONTEXT, URL_PASSWORD):
+        taken = _apart(sorted(spans))
         for m in pattern.finditer(text):
             start, end = m.span(m.lastindex)
-            if not any(a < end and start < b for a, _, b in taken) and log_guesses(text[start:end], known) >= min_log_guesses:
+            at = bisect_right(taken, start, key=lambda span: span[0]) - 1
+            if (at < 0 or taken[at][2] < end) and log_guesses(text[start:end], known) >= min_log_guesses:
                 spans.append((start, 3, end))
-                taken.append(spans[-1])
     return sorted(spans)
 
 
