@@ -28,18 +28,23 @@ from clickpath.llm.bpe import vocabulary_path
 KINDS = ("assign", "access", "hex", "guess")
 #: Ten to this power guesses make a value in a credential context a secret.
 MIN_LOG_GUESSES = 10.0
-LONGEST_VALUE = 100
+#: Characters of a long value that are judged at a time.
+PIECE = 100
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Names before a value, and the value: quoted, or up to white space.
+#: A value: quoted, with or without escaped quotes in it, or up to white space.
+VALUE = r"""(?:"((?:[^"\\\n]|\\.){8,}+)"|"([^"\n]{8,}+)"|'((?:[^'\\\n]|\\.){8,}+)'|'([^'\n]{8,}+)'|([^\s"'<>,;]{8,}))"""
+#: Names before a value, and the value.
 CONTEXT = re.compile(
     r"""(?:password|passwd|passphrase|passcode|pwd|secret|credentials?|token|api[_-]?key|access[_-]?key|private[_-]?key|bearer)\b["']?\x20{0,8}[:=]\x20{0,8}"""
-    r"""(?:"([^"\n]{8,100})"|'([^'\n]{8,100})'|([^\s"'<>,;]{8,100}))""",
+    + VALUE,
     re.ASCII | re.IGNORECASE,
 )
-URL_PASSWORD = re.compile(r"://[^\s/:@]{1,100}:([^\s/@]{8,100})@")
+URL_PASSWORD = re.compile(r"://[^\s/:@]+:([^\s/@]{8,})@")
+#: Up to four characters again and again.
+REPEATED = re.compile(r"(.{1,4}?)\1{8,}", re.DOTALL)
 
 #: Rows of keys that lie side by side.
 KEY_ROWS = ("`1234567890-=", "qwertyuiop[]\\", "asdfghjkl;'", "zxcvbnm,./", "1qaz2wsx3edc4rfv5tgb6yhn7ujm")
@@ -68,7 +73,6 @@ def log_guesses(value: str, known: dict[str, float]) -> float:
     cost[i] is the cheapest way to guess the first i characters. Each further
     span also costs a factor of two, as its kind has to be guessed.
     """
-    value = value[:LONGEST_VALUE]
     size, lower = len(value), value.lower()
     plain = lower.translate(LOOKALIKES)
     spans: list[list[tuple[int, float]]] = [[] for _ in range(size + 1)]
@@ -112,6 +116,22 @@ def log_guesses(value: str, known: dict[str, float]) -> float:
     return cost[size]
 
 
+def hard_to_guess(value: str, known: dict[str, float], min_log_guesses: float = MIN_LOG_GUESSES) -> bool:
+    """Whether a value of any length needs so many guesses.
+
+    The costs of a long value's pieces add up, so it is read only until they
+    suffice. Long repeats are shortened before, as they would count in each piece.
+    """
+    if len(value) > PIECE:
+        value = REPEATED.sub(lambda m: m[1] * 8, value)
+    total = 0.0
+    for start in range(0, len(value), PIECE):
+        total += log_guesses(value[start : start + PIECE], known)
+        if total >= min_log_guesses:
+            return True
+    return False
+
+
 def secret_spans(text: str, known: dict[str, float], min_log_guesses: float = MIN_LOG_GUESSES) -> list[tuple[int, int, int]]:
     """(start, kind, end) of all secrets in order; positions count characters.
 
@@ -128,7 +148,7 @@ def secret_spans(text: str, known: dict[str, float], min_log_guesses: float = MI
         for m in pattern.finditer(text):
             start, end = m.span(m.lastindex)
             at = bisect_right(taken, start, key=lambda span: span[0]) - 1
-            if (at < 0 or taken[at][2] < end) and log_guesses(text[start:end], known) >= min_log_guesses:
+            if (at < 0 or taken[at][2] < end) and hard_to_guess(text[start:end], known, min_log_guesses):
                 spans.append((start, 3, end))
     return sorted(spans)
 
