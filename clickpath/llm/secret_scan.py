@@ -42,6 +42,8 @@ CONTEXT = re.compile(
     + VALUE,
     re.ASCII | re.IGNORECASE,
 )
+#: Words that a value follows without a sign between.
+SPOKEN = re.compile(r"\b(?:bearer|login\x20with)\x20{1,8}" + VALUE, re.ASCII | re.IGNORECASE)
 URL_PASSWORD = re.compile(r"://[^\s/:@]+:([^\s/@]{8,})@")
 #: Up to four characters again and again.
 REPEATED = re.compile(r"(.{1,4}?)\1{8,}", re.DOTALL)
@@ -140,10 +142,11 @@ def secret_spans(text: str, known: dict[str, float], min_log_guesses: float = MI
     """
     spans = [(m.start(), 1, m.end()) for m in ACCESS.finditer(text)]
     spans += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
-    if ":" not in text and "=" not in text:
-        return sorted(spans)  # nothing is named or assigned here
-    spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
-    for pattern in (CONTEXT, URL_PASSWORD):
+    patterns = [SPOKEN]
+    if ":" in text or "=" in text:  # else nothing is named or assigned here
+        spans += [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 8]
+        patterns = [CONTEXT, URL_PASSWORD, SPOKEN]
+    for pattern in patterns:
         taken = _apart(sorted(spans))
         for m in pattern.finditer(text):
             start, end = m.span(m.lastindex)
