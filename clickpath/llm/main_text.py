@@ -8,7 +8,8 @@ to the body is what other parts of the page must reach to belong to it, such as
 a headline beside the text.
 
 Parts whose purpose is stated (scripts, navigation, forms, elements named as
-adverts, comments and so on) are left out before.
+adverts, comments and so on) are left out before. A name alone doesn't count for
+an element that seems to hold the article: a layout may be named after its sidebar.
 """
 
 from __future__ import annotations
@@ -52,9 +53,11 @@ class PageTree(HTMLParser):
     def __init__(self, html: str):
         super().__init__()
         self.tags, self.parents, self.out, self.texts = ["html"], [-1], [False], []
+        self.named = [False]
         self.open = [0]
         self.feed(html)
         self.close()
+        self._leave_out_named()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in VOID:
@@ -72,24 +75,44 @@ class PageTree(HTMLParser):
         self.open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
-        self.out.append(self.out[parent] or tag in LEFT_OUT or self._is_aside(tag, attrs))
+        aside, named = self._is_aside(tag, attrs)
+        self.out.append(self.out[parent] or tag in LEFT_OUT or aside)
+        self.named.append(named)
 
-    def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+        """Whether an element is no article text for certain, and whether it is named like that."""
         in_article = any(self.tags[x] in ("article", "main") for x in self.open)
+        named = False
         if tag in ("html", "body", "article", "main"):
-            return False
+            return False, False
         if tag == "header" and not in_article:
-            return True
+            return True, False
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
-                return True
+                return True, named
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
-                return True
+                return True, named
             if name in ("class", "id", "role") and value:
                 words = _NAME.findall(value.lower())
-                if not LEFT_OUT_NAMES.isdisjoint(words) or not in_article and words == ["header"]:
-                    return True
-        return False
+                named = named or not LEFT_OUT_NAMES.isdisjoint(words) or not in_article and words == ["header"]
+        return False, named
+
+    def _leave_out_named(self) -> None:
+        """Leave out named elements, but for those with a main or h1 element, the first article (comments can be later ones) or most of the text."""
+        size = len(self.tags)
+        chars, holds = [0] * size, [False] * size
+        for node, text in self.texts:
+            if not self.out[node]:
+                chars[node] += len("".join(text.split()))
+        first = next((x for x in range(size) if self.tags[x] == "article" and not self.out[x]), None)
+        for node in range(size - 1, 0, -1):
+            if not self.out[node]:
+                holds[node] = holds[node] or node == first or self.tags[node] in ("main", "h1")
+                holds[self.parents[node]] = holds[self.parents[node]] or holds[node]
+                chars[self.parents[node]] += chars[node]
+        for node in range(1, size):
+            kept = holds[node] or 2 * chars[node] > chars[0]
+            self.out[node] = self.out[node] or self.out[self.parents[node]] or self.named[node] and not kept
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):

@@ -38,6 +38,18 @@ def test_odd_pages(html, text):
     assert main_text(html) == text
 
 
+@pytest.mark.parametrize("name", ["content has-sidebar", "no-sidebar", "page-with-banner"])
+@pytest.mark.parametrize("inner", ["<article><p>{}</p></article>", "<main><p>{}</p></main>", "<div><p>{}</p></div>"])
+def test_layout_named_after_its_sidebar(name, inner):
+    page = f'<body><div class="{name}">{inner.format(ARTICLE)}<div class="sidebar"><p>Other stories to read.</p></div></div><p><a href=x>Top</a></p></body>'
+    assert main_text(page) == ARTICLE
+
+
+def test_comments_that_are_articles_stay_out():
+    page = f'<body><article><p>{ARTICLE}</p></article><div id="comments"><article><p>I do not agree with this at all.</p></article></div></body>'
+    assert main_text(page) == ARTICLE
+
+
 def test_whole_pages(spark):
     long = " ".join(["word"] * 50_000)
     rows = spark.createDataFrame([(1, None), (2, f"<p>{long}</p>")], "id int, html string").select("id", extracted("html").alias("t")).collect()
