@@ -26,11 +26,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 from clickpath.llm.textbytes import HashTable, SpanHasher, SuffixMatcher, joined_ranges, spans_of, text_chunks
 
 LETTER, NUMBER, OTHER, SPACE = 1, 2, 3, 4
-KNOWN_WORDS = 300_000
+KNOWN_WORDS = 100_000
+#: Bytes of text that are encoded at a time; the working memory is about a hundred times as much.
+ENCODED_BYTES = 1 << 17
 NEVER = np.int64(1 << 40)
 #: What \s means to byte-level word patterns: Unicode's White_Space.
 WHITE_SPACE = (*range(9, 14), 32, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
@@ -196,7 +199,7 @@ class ByteLevelBpe:
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of every text as a list column; a null text has none."""
         ids, numbers = [], [np.zeros(1, np.int64)]
-        for _, data, offsets in text_chunks(texts):
+        for _, data, offsets in text_chunks(texts, ENCODED_BYTES):
             if not len(data):
                 numbers.append(np.zeros(len(offsets) - 1, np.int64))
                 continue
@@ -269,6 +272,33 @@ def decode(token_ids: Column | str, vocabulary_file: str) -> Column:
     return texts(token_ids)
 
 
+def encode_both_ways(text: Column | str, vocabulary_file: str) -> Column:
+    """Struct of ids, as ``encode`` gives them, and decoded, the text that they give back.
+
+    Texts are encoded only once for both.
+    """
+
+    @F.arrow_udf(StructType([StructField("ids", ArrayType(IntegerType())), StructField("decoded", StringType())]))
+    def both(texts: pa.Array) -> pa.Array:
+        ids = vocabulary(vocabulary_file).encode(texts)
+        return pa.StructArray.from_arrays([ids, vocabulary(vocabulary_file).decode(ids)], ["ids", "decoded"])
+
+    return both(text)
+
+
+def encode_proven(text: Column | str, vocabulary_file: str) -> Column:
+    """Token ids as ``encode`` gives them; fails if they don't decode to the same text."""
+
+    @F.arrow_udf("array<int>")
+    def proven_ids(texts: pa.Array) -> pa.Array:
+        ids = vocabulary(vocabulary_file).encode(texts)
+        if not vocabulary(vocabulary_file).decode(ids).equals(texts.cast(pa.string()).fill_null("")):
+            raise ValueError("token ids do not decode to the text")
+        return ids
+
+    return proven_ids(text)
+
+
 def vocabulary_path() -> str:
     """The public byte-level vocabulary in the folder TOKENIZER_DIR."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -278,11 +308,10 @@ def encoded_texts(documents: DataFrame, vocabulary_file: str) -> DataFrame:
     """The documents with token_ids and n_tokens in place of their text.
 
     Every list of ids is decoded again; one that doesn't give back the text
-    fails the job.
+    fails the job. Null and empty texts have no ids. Columns named token_ids or
+    n_tokens are replaced.
     """
-    whole = F.coalesce("text", F.lit("")) == decode("token_ids", vocabulary_file)
-    ids = F.when(whole, F.col("token_ids")).otherwise(F.raise_error(F.lit("token ids do not decode to the text")).cast("array<int>"))
-    return documents.withColumn("token_ids", encode("text", vocabulary_file)).withColumn("token_ids", ids).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
+    return documents.withColumn("token_ids", encode_proven("text", vocabulary_file)).withColumn("n_tokens", F.size("token_ids").cast("long")).drop("text")
 
 
 def encoded_documents(spark: SparkSession, data_root: str, vocabulary_file: str | None = None) -> DataFrame:
@@ -294,8 +323,8 @@ def encoded_documents(spark: SparkSession, data_root: str, vocabulary_file: str
     path = vocabulary_file or vocabulary_path()
     documents = spark.read.parquet(f"{data_root}/documents.parquet")
     return (
-        documents.select("doc_id", encode("text", path).alias("ids"))
-        .select("doc_id", "ids", decode("ids", path).alias("decoded"))
+        documents.select("doc_id", encode_both_ways("text", path).alias("found"))
+        .select("doc_id", "found.ids", "found.decoded")
         .select(
             "doc_id",
             F.size("ids").cast("long").alias("n_tokens"),

@@ -30,7 +30,7 @@ from clickpath.llm.textbytes import LOWER_ASCII, SpanHasher, SuffixMatcher, span
 TRAINING_TEXTS = 150
 ROUNDS = 3
 LONGEST_WORD = 64
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 100_000
 UNKNOWN = "und"
 
 
@@ -125,7 +125,7 @@ class LanguageModel:
     def predict(self, texts: pa.Array) -> pa.Array:
         """The likeliest language of every text and its posterior probability."""
         found = np.concatenate([np.zeros((0, len(self.languages))), *self.scores(texts)])
-        blank = np.isnan(found).any(axis=1)
+        blank = np.isnan(found).any(axis=1) | (self.languages == [UNKNOWN])
         found = np.where(blank[:, None], 0.0, found)
         best = found.argmax(axis=1)
         score = 1 / np.exp(found - found.max(axis=1, keepdims=True)).sum(axis=1)
@@ -137,12 +137,12 @@ def fit_language_model(labelled: DataFrame, vocabulary_file: str, texts: int = T
     """Learn from columns doc_id, text and lang; null texts and languages are left out.
 
     At most ``texts`` texts per language are used, those with the smallest hash
-    of doc_id.
+    of doc_id. With nothing to learn from, the model calls every text ``und``.
     """
     labelled = labelled.where("text is not null and lang is not null")
     shares = {r.lang: r.n for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     if not shares:
-        raise ValueError("no text has a language to learn from")
+        return LanguageModel([UNKNOWN], np.ones((piece_matcher(vocabulary_file)[1], 1)), np.ones(1), vocabulary_file)
     languages = sorted(shares)
     # Rare hashes first: a threshold per language keeps about twice the texts needed, and a sort picks them.
     wanted = F.create_map(*[F.lit(x) for name in languages for x in (name, min(1.0, (2 * texts + 50) / shares[name]))])
@@ -177,7 +177,8 @@ def fit_language_model(labelled: DataFrame, vocabulary_file: str, texts: int = T
 def detect_language(text: Column | str, spark: SparkSession, model: LanguageModel) -> Column:
     """Struct of lang and score (its posterior probability) for a text column.
 
-    A text without any letter, or null, gets ``und`` and score 0.
+    A text without any letter, or null, gets ``und`` and score 0. Filters on the
+    result wait for it, instead of computing it a second time.
     """
     sent = spark.sparkContext.broadcast(model)
 
@@ -185,7 +186,7 @@ def detect_language(text: Column | str, spark: SparkSession, model: LanguageMode
     def predicted(texts: pa.Array) -> pa.Array:
         return sent.value.predict(texts)
 
-    return predicted(text)
+    return predicted.asNondeterministic()(text)
 
 
 def held_out(key: str = "doc_id") -> Column:
@@ -208,6 +209,11 @@ def document_languages(spark: SparkSession, data_root: str, vocabulary_file: str
 
 
 def with_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """The documents whose language can be told; texts without letters go. Columns stay as they are."""
-    found = detect_language("text", documents.sparkSession, model)
-    return documents.where(found["lang"] != UNKNOWN)
+    """The documents whose language can be told; texts without letters go.
+
+    A document without a lang gets the one that the model finds. Other columns,
+    and languages that are given, stay as they are.
+    """
+    found = detect_language("text", documents.sparkSession, model)["lang"]
+    told = documents.withColumn("_found", found).where(F.col("_found") != UNKNOWN)
+    return told.withColumn("lang", F.coalesce("lang", "_found")).drop("_found")

@@ -44,8 +44,10 @@ def test_forward_sums_all_segmentations():
 
 
 def test_no_languages_to_learn_from(spark):
-    with pytest.raises(ValueError):
-        language.fit_language_model(table(spark, ["text"]), language.pieces_file())
+    documents = table(spark, ["text", "", None])
+    model = language.fit_language_model(documents, language.pieces_file())
+    found = documents.select(language.detect_language("text", spark, model).alias("f")).select("f.*").collect()
+    assert [tuple(r) for r in found] == [("und", 0.0)] * 3
 
 
 def test_quality_of_unseen_texts(spark):

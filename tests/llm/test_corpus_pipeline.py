@@ -22,3 +22,11 @@ def test_run(spark, tmp_path):
     library = Tokenizer.from_file(vocabulary_path())
     assert [library.decode(rows[k].token_ids) for k in range(12)] == clean
     assert library.decode(rows[16].token_ids).endswith(" [assign]")
+
+
+def test_missing_languages_are_filled_in_and_empty_tables_stay_empty(spark):
+    texts = [prose(k, 80, ("en", "de")[k % 2]) for k in range(10)] + ["123", None]
+    docs = table(spark, texts, lang=["en", "de"] * 4 + [None] * 4)
+    rows = corpus_pipeline.keep_known_languages(spark, docs, "").orderBy("doc_id").collect()
+    assert [r.lang for r in rows] == ["en", "de"] * 5
+    assert corpus_pipeline.keep_known_languages(spark, docs.where("false"), "").count() == 0
