@@ -22,6 +22,8 @@ from clickpath.operators.conversion import orders_by_session
 SID = "website_session_id"
 PID = "website_pageview_id"
 URL = "pageview_url"
+#: Rows that one count is unfolded to at a time.
+UNFOLDED = 10_000
 
 
 def first_view_id(pageviews: DataFrame, url: str, name: str = "start_pageview_id") -> DataFrame:
@@ -54,12 +56,13 @@ def arm_views(cohort: DataFrame, pageviews: DataFrame, urls: Sequence[str]) -> D
     """One row per stored view of an arm page by a cohort session, at any time.
 
     A session that saw both pages appears under both, and repeated views repeat.
+    Views are counted per session and page before the join and unfolded after it,
+    ``UNFOLDED`` at a time, so a busy session meets the cohort as one row.
     """
-    return (
-        pageviews.where(F.col(URL).isin(list(urls)))
-        .select(SID, URL)
-        .join(cohort.select(SID), SID, "left_semi")
-    )
+    counted = pageviews.where(F.col(URL).isin(list(urls))).groupBy(SID, URL).agg(F.count(F.lit(1)).alias("n"))
+    kept = counted.join(cohort.select(SID), SID, "left_semi")
+    parts = kept.withColumn("part", F.explode(F.expr(f"sequence(0L, (n - 1) div {UNFOLDED})")))
+    return parts.select(SID, URL, F.explode(F.expr(f"sequence(1L, least({UNFOLDED}, n - part * {UNFOLDED}))"))).select(SID, URL)
 
 
 def arm_first_view(cohort: DataFrame, pageviews: DataFrame, urls: Sequence[str]) -> DataFrame:

@@ -62,18 +62,24 @@ def approx_monthly_distinct_visitors(spark: SparkSession, root: str) -> DataFram
 
 
 def approx_daily_sessions_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    """Approximate daily viewing sessions per source and campaign, with exact view counts."""
+    """Approximate daily started and viewing sessions per source and campaign, with exact view counts.
+
+    A session counts as started on the day of its own created_at, and as viewing
+    on every day with one of its pageviews.
+    """
     t = read_web_tables(spark, root)
+    keys = ["day", "utm_source", "utm_campaign"]
     v = distinct_views(t.pageviews).select(PID, SID, day_of("created_at").alias("day"))
     # One row per session and day before the join, so a busy session stays small.
     per_day = v.groupBy(SID, "day").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_day.join(t.sessions.select(SID, "utm_source", "utm_campaign"), SID)
-    keys = ["day", "utm_source", "utm_campaign"]
-    sessions = approx_distinct(joined, keys, {"viewing_sessions": SID})
-    views = joined.groupBy(*keys).agg(F.sum("n").alias("views"))
+    viewing = per_day.join(t.sessions.select(SID, "utm_source", "utm_campaign"), SID)
+    started = t.sessions.select(day_of("created_at").alias("day"), *keys[1:], F.col(SID).alias("started"))
+    rows = started.unionByName(viewing.select(*keys, F.col(SID).alias("viewing"), "n"), allowMissingColumns=True)
+    sessions = approx_distinct(rows, keys, {"sessions": "started", "viewing_sessions": "viewing"})
+    views = rows.groupBy(*keys).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("views"))
     a, b = sessions.alias("a"), views.alias("b")
     return a.join(b, [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]).select(
-        *[F.col(f"a.{k}").alias(k) for k in keys], "viewing_sessions", "views"
+        *[F.col(f"a.{k}").alias(k) for k in keys], "sessions", "viewing_sessions", "views"
     )
 
 

@@ -262,6 +262,8 @@ def billing_lift_bootstrap_interval(
     replicate, from a hash of (seed, replicate, session id), so the draw does not
     depend on partitioning or on task retries. Weighted sums per (replicate, arm)
     are aggregated in Spark; only ``replicates`` lifts reach the final quantile.
+    In a small test, some replicates draw no session of an arm and have no lift;
+    the column replicates tells how many had one.
     """
     t = read_web_tables(spark, root)
     s = with_orders(_exclusive_billing(t), t.orders).select(SID, "arm", F.col("revenue").cast("double").alias("rev"))
@@ -275,8 +277,8 @@ def billing_lift_bootstrap_interval(
     weighted = reps.withColumn("w", w)
     is_v = F.col("arm") == "variant"
     per = weighted.groupBy("replicate").agg(
-        (F.sum(F.when(is_v, F.col("w") * F.col("rev"))) / F.sum(F.when(is_v, F.col("w")))).alias("v"),
-        (F.sum(F.when(~is_v, F.col("w") * F.col("rev"))) / F.sum(F.when(~is_v, F.col("w")))).alias("c"),
+        F.try_divide(F.sum(F.when(is_v, F.col("w") * F.col("rev"))), F.sum(F.when(is_v, F.col("w")))).alias("v"),
+        F.try_divide(F.sum(F.when(~is_v, F.col("w") * F.col("rev"))), F.sum(F.when(~is_v, F.col("w")))).alias("c"),
     )
     alpha = (1 - level) / 2
     point = s.agg(

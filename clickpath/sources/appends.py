@@ -33,7 +33,8 @@ TABLE_SCHEMA = T.StructType(list(PAGEVIEWS_SCHEMA.fields) + [T.StructField("view
 KEY = "website_pageview_id"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a Parquet table at ``path``."""
     try:
         spark.read.parquet(path).schema
     except Exception as err:  # a missing folder is reported as an analysis error
@@ -46,7 +47,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def read_ledger(spark: SparkSession, table_path: str) -> DataFrame:
     """The recorded batches of a table (empty if none)."""
     path = f"{table_path.rstrip('/')}/{LEDGER}"
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     return spark.read.schema(LEDGER_SCHEMA).parquet(path)
 
@@ -65,7 +66,7 @@ def merge_rows(spark: SparkSession, batch: DataFrame, table_path: str) -> int:
     """
     table_path = table_path.rstrip("/")
     rows = batch.select(*[f.name for f in PAGEVIEWS_SCHEMA.fields]).distinct().withColumn("view_date", F.to_date("created_at"))
-    if _exists(spark, table_path):
+    if path_exists(spark, table_path):
         dates = [r["view_date"] for r in rows.select("view_date").distinct().collect()]
         present = read_pageview_table(spark, table_path).where(F.col("view_date").isin(dates)).select("view_date", KEY)
         rows = rows.join(present, ["view_date", KEY], "left_anti")

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import os
+
+import pytest
 from rows import duck
 
 from clickpath.plans import approx
@@ -23,24 +26,28 @@ def test_monthly_distinct_visitors_within_tolerance(spark, sf_mid):
             assert g == w if w <= 100 else abs(g - w) <= 0.05 * w
 
 
-def test_daily_sessions_by_channel_within_tolerance(spark, sf_mid):
-    con = duck(sf_mid)
-    got = {
-        (r.day, r.utm_source, r.utm_campaign): (r.viewing_sessions, r.views)
-        for r in approx.approx_daily_sessions_by_channel(spark, sf_mid).collect()
-    }
-    want = {
-        (a, b, c): (d, e)
-        for a, b, c, d, e in con.execute(
-            "SELECT CAST(p.created_at AS DATE), s.utm_source, s.utm_campaign, count(DISTINCT p.website_session_id), "
-            "count(DISTINCT p.website_pageview_id) FROM website_pageviews p JOIN website_sessions s USING (website_session_id) "
-            "GROUP BY 1, 2, 3"
-        ).fetchall()
-    }
-    assert set(got) == set(want)
-    for k, (sessions, views) in want.items():
-        assert got[k][1] == views
-        assert got[k][0] == sessions if sessions <= 100 else abs(got[k][0] - sessions) <= 0.05 * sessions
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_daily_sessions_by_channel_within_tolerance(spark, data_root, folder):
+    root = os.path.join(data_root, folder)
+    rows = approx.approx_daily_sessions_by_channel(spark, root).collect()
+    got = {tuple(r)[:3]: (r.sessions, r.viewing_sessions, r.views) for r in rows}
+    want = duck(root).execute(
+        """
+        WITH started AS (SELECT CAST(created_at AS DATE) AS day, utm_source, utm_campaign, website_session_id AS sid FROM website_sessions),
+        rows AS (
+          SELECT *, NULL AS viewing, NULL AS view FROM started
+          UNION ALL
+          SELECT CAST(p.created_at AS DATE), s.utm_source, s.utm_campaign, NULL, s.website_session_id, p.website_pageview_id
+          FROM website_pageviews p JOIN website_sessions s USING (website_session_id))
+        SELECT day, utm_source, utm_campaign, count(DISTINCT sid), count(DISTINCT viewing), count(DISTINCT view) FROM rows GROUP BY 1, 2, 3
+        """
+    ).fetchall()
+    assert len(rows) == len(got) and set(got) == {w[:3] for w in want}
+    for *key, sessions, viewing, views in want:
+        found = got[tuple(key)]
+        assert found[2] == views
+        for g, w in zip(found, (sessions, viewing)):
+            assert g == w if w <= 100 else abs(g - w) <= 0.05 * w
 
 
 def test_top_pages_bounds(spark, sf_mid):

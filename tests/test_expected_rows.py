@@ -81,3 +81,10 @@ def test_empty_test_gives_null_statistics(spark, root, tmp_path):
         spark.read.parquet(f"{root}/{name}.parquet").where("created_at < '2012-01-01'").write.parquet(f"{tmp_path}/{name}.parquet")
     (row,) = landing_test.lander_test_significance(spark, str(tmp_path)).collect()
     assert (row.control_sessions, row.z, row.p_value) == (0, None, None)
+
+
+def test_interval_of_a_tiny_billing_test(spark, root):
+    """One control and two variant sessions: many resamples miss an arm and don't count."""
+    (row,) = billing_test.billing_lift_bootstrap_interval(spark, root).collect()
+    assert (row.control_revenue_per_session, row.variant_revenue_per_session, row.lift) == (0.0, 30.0, 30.0)
+    assert 0 < row.replicates < 200 and 0 <= row.lift_low <= 30 <= row.lift_high <= 60
