@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpath.functions.ratios import rate
+from clickpath.plans.sqltext import rate_sql
 from clickpath.sources.published import publish
 from clickpath.sources.tables import read_table
 from clickpath.sources.workspace import new_run_dir
@@ -51,7 +52,7 @@ def funnels_from_index(index: DataFrame, funnels: Mapping[str, Sequence[str]]) -
     reached = found.where("present = step").groupBy("funnel", "step").agg(F.sum("n").alias("sessions"))
     counts = steps.join(reached, ["funnel", "step"], "left").withColumn("sessions", F.coalesce("sessions", F.lit(0)))
     before = F.lag("sessions").over(Window.partitionBy("funnel").orderBy("step"))
-    return counts.select("funnel", "step", "page", "sessions", rate(F.col("sessions"), before).alias("step_rate"))
+    return counts.withColumn("earlier", before).select("funnel", "step", "page", "sessions", rate("sessions", "earlier").alias("step_rate"))
 
 
 def any_page_funnels(spark: SparkSession, root: str, funnels: Mapping[str, Sequence[str]] | None = None, path: str | None = None) -> DataFrame:
@@ -73,6 +74,5 @@ ANY_PAGE_FUNNELS_SQL = f"""
 WITH viewed AS (SELECT website_session_id, list(DISTINCT pageview_url) AS seen FROM website_pageviews GROUP BY 1),
 steps AS ({" UNION ALL ".join(_funnel_sql(name, pages) for name, pages in FUNNELS.items())}),
 before AS (SELECT *, lag(sessions) OVER (PARTITION BY funnel ORDER BY step) AS earlier FROM steps)
-SELECT funnel, step, page, sessions, CASE WHEN earlier > 0 THEN floor(sessions * 10000.0 / earlier + 0.5) / 10000 END AS step_rate
-FROM before
+SELECT funnel, step, page, sessions, {rate_sql("sessions", "earlier")} AS step_rate FROM before
 """

@@ -9,6 +9,7 @@ import pytest
 
 from clickpath.sources.tables import ORDERS_SCHEMA, PAGEVIEWS_SCHEMA, SESSIONS_SCHEMA
 from clickpath.streaming import monitors
+from clickpath.streaming.carts import abandoned_carts
 
 T0 = dt.datetime(2013, 1, 1)
 
@@ -63,3 +64,24 @@ def test_only_final_hours_are_returned(spark, tmp_path):
     hours = lambda **ended: sorted(r.hour_start for r in monitors.hourly_sessions_by_source(spark, source, out, **ended).collect())
     assert hours() == [T0 + dt.timedelta(hours=i) for i in range(5)]
     assert len(hours(ended=True)) == 30
+
+
+def test_carts_are_reported_corrected_and_withdrawn(spark, tmp_path):
+    views, orders, out = (str(tmp_path / name) for name in ("views", "orders", "monitor"))
+    minute = lambda n: T0 + dt.timedelta(minutes=n)
+
+    def deliver(seen, bought=()):
+        rows = [(i, minute(at), sid, url) for i, at, sid, url in seen]
+        spark.createDataFrame(rows, PAGEVIEWS_SCHEMA).coalesce(1).write.mode("append").parquet(views)
+        rows = [(i, minute(at), sid, None, 1, 1, None, None) for i, at, sid in bought]
+        spark.createDataFrame(rows, ORDERS_SCHEMA).coalesce(1).write.mode("append").parquet(orders)
+        return {(r.website_session_id, r.cart_at, r.last_page) for r in abandoned_carts(spark, views, orders, out).collect()}
+
+    first = [(1, 0, 1, "/cart"), (2, 1, 1, "/shipping"), (3, 2, 2, "/cart"), (4, 2, 2_000_000, "/cart"), (5, 3, 4, "/home")]
+    assert deliver(first) == set()  # nothing has waited for an hour
+    one, two, far = (1, minute(0), "/shipping"), (2, minute(2), "/cart"), (2_000_000, minute(2), "/cart")
+    assert deliver([(6, 62, 4, "/cart")]) == {one, two, far}
+    # Session 1 ordered before it was reported, 2 only looked at its cart after an order, the third came back.
+    late = deliver([(7, 30, 2_000_000, "/cart"), (6, 62, 4, "/cart")], [(1, 5, 1), (2, 1, 2)])
+    assert late == {two}
+    assert deliver([(8, 90, 9, "/home")]) == {two, (2_000_000, minute(30), "/cart")}
