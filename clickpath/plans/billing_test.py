@@ -291,3 +291,48 @@ def billing_lift_bootstrap_interval(
         F.count(F.col("v") - F.col("c")).alias("replicates"),
     )
     return point.crossJoin(bounds).withColumn("level", F.lit(level))
+
+
+def billing_lift_adjusted(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue lift per visitor of the new billing page, raw and less the noise that earlier visits explain.
+
+    Visitors who came often before the test tend to spend differently during it,
+    and chance deals them unevenly to the pages. Regressing revenue on the number
+    of sessions before the test takes that out, without moving the lift itself on
+    average. Both fits are computed from sums per arm, so no matrix of visitors is
+    built. Visitors who saw both pages are left out.
+    """
+    t = read_web_tables(spark, root)
+    owners = t.sessions.select(SID, "user_id", "created_at")
+    seen = test_views(t).groupBy(SID).agg(*[F.max((F.col(URL) == page).cast("int")).alias(arm) for arm, page in (("c", ARMS[0]), ("v", ARMS[1]))])
+    spent = with_orders(seen.join(owners.select(SID, "user_id"), SID), t.orders).groupBy("user_id").agg(F.max("c").alias("c"), F.max("v").alias("v"), F.sum("revenue").cast("double").alias("y"))
+    start = F.lit(shop.BILLING_TEST_WINDOW.start).cast("timestamp_ntz")
+    earlier = owners.where(F.col("created_at") <= start).groupBy("user_id").agg(F.count(F.lit(1)).alias("x"))
+    visitors = spent.where("c != v").join(earlier, "user_id", "left").select("v", "y", F.coalesce("x", F.lit(0)).cast("double").alias("x"))
+
+    sums = [F.count(F.lit(1)).alias("n"), F.avg("y").alias("y"), F.avg("x").alias("x"), F.regr_syy("y", "x").alias("yy"), F.regr_sxx("y", "x").alias("xx"), F.regr_sxy("y", "x").alias("xy")]
+    arms = visitors.groupBy("v").agg(F.struct(*sums).alias("s"))
+    both = arms.agg(F.max(F.when(F.col("v") == 0, F.col("s"))).alias("c"), F.max(F.when(F.col("v") == 1, F.col("s"))).alias("v"))
+    n_c, n_v = (F.coalesce(F.col(f"{arm}.n"), F.lit(0)) for arm in "cv")
+    within = lambda name: F.col(f"c.{name}") + F.col(f"v.{name}")
+    fit = both.select(
+        n_c.alias("control_visitors"),
+        n_v.alias("variant_visitors"),
+        (F.col("v.y") - F.col("c.y")).alias("raw_lift"),
+        (F.col("v.x") - F.col("c.x")).alias("dx"),
+        (1 / F.col("c.n") + 1 / F.col("v.n")).alias("share"),
+        *[within(name).alias(name) for name in ("yy", "xx", "xy")],
+    )
+    n = F.col("control_visitors") + F.col("variant_visitors")
+    error = lambda rest, free, share: F.when(free > 0, F.sqrt(F.greatest(rest, F.lit(0.0)) / free * share))
+    slope, varies = F.col("xy") / F.col("xx"), F.col("xx") > 0
+    raw_error = error(F.col("yy"), n - 2, F.col("share"))
+    adjusted_error = error(F.col("yy") - F.col("xy") * slope, n - 3, F.col("share") + F.col("dx") * F.col("dx") / F.col("xx"))
+    return fit.select(
+        "control_visitors",
+        "variant_visitors",
+        "raw_lift",
+        raw_error.alias("raw_error"),
+        F.when(varies, F.col("raw_lift") - slope * F.col("dx")).otherwise(F.col("raw_lift")).alias("adjusted_lift"),
+        F.when(varies, adjusted_error).otherwise(raw_error).alias("adjusted_error"),
+    )

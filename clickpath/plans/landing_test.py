@@ -400,3 +400,72 @@ def lander_win_probability(spark: SparkSession, root: str) -> DataFrame:
         (a_v / (a_v + b_v) - a_c / (a_c + b_c)).alias("expected_lift"),
         beta_win_probability_col(a_c, b_c, a_v, b_v).alias("probability_variant_better"),
     )
+
+
+#: Prior variance of the lift in conversion: lifts of about one percentage point are expected.
+LIFT_VARIANCE = 0.0001
+
+
+def lander_test_sequential_readout(spark: SparkSession, root: str) -> DataFrame:
+    """Daily verdict on the landing-page test that stays valid however often it is read.
+
+    A usual test errs more often the more days it is looked at. This one compares
+    the lift so far with a mixture of possible lifts (a mixture sequential
+    probability ratio test). Without a true lift, its p_value ever falls below
+    5% in at most 5% of tests, on whatever day one stops.
+
+    Sessions that saw only one of the pages count on the day they started, with
+    their orders whenever placed.
+    """
+    t = read_web_tables(spark, root)
+    window = shop.LANDER_DAILY_WINDOW
+    pop = t.sessions.where(_paid() & window.contains("created_at")).select(SID, F.to_date("created_at").alias("day"))
+    arms = with_orders(exclusive_arms(pop, t.pageviews, shop.HOME, shop.LANDER).join(pop, SID), t.orders)
+    columns = {}
+    for arm in ("control", "variant"):
+        columns[f"{arm}_sessions"] = F.col("arm") == arm
+        columns[f"{arm}_converted"] = (F.col("arm") == arm) & (F.col("n_orders") > 0)
+    daily = arms.groupBy("day").agg(*[F.count_if(held).alias(name) for name, held in columns.items()])
+    days = spark.sql(f"SELECT explode(sequence(DATE '{window.start}', DATE '{window.end}' - INTERVAL 1 DAY, INTERVAL 1 DAY)) AS day")
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    totals = days.select(F.to_date("day").alias("day")).join(daily, "day", "left")
+    totals = totals.select("day", *[F.coalesce(F.sum(name).over(so_far), F.lit(0)).alias(name) for name in columns])
+
+    n_c, x_c, n_v, x_v = map(F.col, columns)
+    pooled = F.try_divide(x_c + x_v, n_c + n_v)
+    lift = F.try_divide(x_v, n_v) - F.try_divide(x_c, n_c)
+    variance = pooled * (1 - pooled) * (F.try_divide(F.lit(1), n_c) + F.try_divide(F.lit(1), n_v))
+    v, prior = F.col("v"), F.lit(LIFT_VARIANCE)
+    ratio = F.log(v / (v + prior)) / 2 + F.col("d") * F.col("d") * prior / (2 * v * (v + prior))
+    found = totals.withColumns({"v": variance, "d": lift}).withColumn("log_likelihood_ratio", F.when(v > 0, ratio).otherwise(0.0))
+    p_value = F.min(F.least(F.lit(1.0), F.exp(-F.col("log_likelihood_ratio")))).over(so_far)
+    return found.withColumn("p_value", p_value).drop("v", "d")
+
+
+LANDER_TEST_SEQUENTIAL_READOUT_SQL = f"""
+WITH pop AS (
+  SELECT website_session_id AS sid, CAST(created_at AS DATE) AS day FROM website_sessions
+  WHERE utm_source = 'gsearch' AND utm_campaign = 'nonbrand'
+    AND created_at >= TIMESTAMP '2012-06-19' AND created_at < TIMESTAMP '2012-07-28'
+), arms AS (
+  SELECT sid, day, bool_or(p.pageview_url = '/home') AS home, bool_or(p.pageview_url = '/lander-1') AS lander,
+         sid IN (SELECT website_session_id FROM web_orders) AS ordered
+  FROM pop JOIN website_pageviews p ON p.website_session_id = sid GROUP BY sid, day
+), totals AS (
+  SELECT CAST(d AS DATE) AS day,
+    count(sid) FILTER (WHERE home AND NOT lander) AS control_sessions, count(sid) FILTER (WHERE home AND NOT lander AND ordered) AS control_converted,
+    count(sid) FILTER (WHERE lander AND NOT home) AS variant_sessions, count(sid) FILTER (WHERE lander AND NOT home AND ordered) AS variant_converted
+  FROM range(DATE '2012-06-19', DATE '2012-07-28', INTERVAL 1 DAY) r(d) LEFT JOIN arms ON arms.day <= d GROUP BY 1
+), parts AS (
+  SELECT *, variant_converted / variant_sessions - control_converted / control_sessions AS d,
+    (control_converted + variant_converted) / (control_sessions + variant_sessions) AS p
+  FROM totals
+), spread AS (
+  SELECT *, p * (1 - p) * (1 / control_sessions + 1 / variant_sessions) AS v FROM parts
+), ratios AS (
+  SELECT *, CASE WHEN control_sessions > 0 AND variant_sessions > 0 AND v > 0
+    THEN ln(v / (v + {LIFT_VARIANCE})) / 2 + d * d * {LIFT_VARIANCE} / (2 * v * (v + {LIFT_VARIANCE})) ELSE 0 END AS log_likelihood_ratio
+  FROM spread
+)
+SELECT *, min(least(1, exp(-log_likelihood_ratio))) OVER (ORDER BY day) AS p_value FROM ratios
+"""

@@ -23,6 +23,7 @@ PLAN_MODULES = [
     "clickpath.plans.visitors",
     "clickpath.plans.products",
     "clickpath.plans.items",
+    "clickpath.plans.acquisition",
     "clickpath.plans.pages",
     "clickpath.plans.page_index",
     "clickpath.plans.loads",
