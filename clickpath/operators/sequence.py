@@ -80,3 +80,19 @@ def with_high_water(df: DataFrame, id_col: str, value_col: str, name: str = "hig
     inner = Window.partitionBy(SLICE).orderBy(id_col).rowsBetween(Window.unboundedPreceding, -1)
     joined = r.withColumn("_inside", F.max(value_col).over(inner)).join(tops, SLICE)
     return joined.select(*df.columns, F.greatest("_inside", "_before").alias(name))
+
+
+def with_last(rows: DataFrame, order: list[str], value: Column, name: str, current: bool = False) -> DataFrame:
+    """Rows from ``sliced(..., *order)`` with the last non-null ``value`` before each row of the same key.
+
+    The first column of ``order`` is the key. With ``current``, the row's own
+    value counts too. One row per slice crosses slices.
+    """
+    key = order[0]
+    held = F.when(value.isNotNull(), F.struct(F.col(key).alias("key"), value.alias("value")))
+    inner = Window.partitionBy(SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0 if current else -1)
+    before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    ends = rows.groupBy(SLICE).agg(F.max_by(held, F.when(value.isNotNull(), F.struct(*order))).alias("_end"))
+    ends = ends.select(SLICE, F.last("_end", ignorenulls=True).over(before).alias("_end"))
+    found = rows.withColumn("_inner", F.last(held, ignorenulls=True).over(inner)).join(ends, SLICE).withColumn("_found", F.coalesce("_inner", "_end"))
+    return found.withColumn(name, F.when(F.col("_found.key") == F.col(key), F.col("_found.value"))).drop("_inner", "_end", "_found")

@@ -24,6 +24,7 @@ PLAN_MODULES = [
     "clickpath.plans.products",
     "clickpath.plans.items",
     "clickpath.plans.acquisition",
+    "clickpath.plans.last_views",
     "clickpath.plans.pages",
     "clickpath.plans.page_index",
     "clickpath.plans.loads",
