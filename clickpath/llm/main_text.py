@@ -15,6 +15,7 @@ an element that seems to hold the article: a layout may be named after its sideb
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 from math import e, log
 
@@ -37,6 +38,11 @@ LEFT_OUT_NAMES = frozenset(
     "footer gdpr login menu modal nav navbar navigation newsletter notice notices notification overlay pagination paywall popup promo promotion related respond "
     "search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words that say nothing of a part's purpose. "share-box" names a part that shares; "market-share" does not.
+PLAIN_NAMES = frozenset(
+    "area articles bar block bottom box btn button buttons container content footer global group header icons inline inner item items js left link links list main module "
+    "outer page panel post posts row section site text the title top right user users wrap wrapper".split()
+)
 #: An open element of the first kind ends where one of the second begins.
 ENDED_BY = {
     "p": BLOCKS - {"body", "html"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th", "tr", "tbody"}, "th": {"td", "th", "tr", "tbody"},
@@ -44,17 +50,24 @@ ENDED_BY = {
 }
 #: An element that ends by itself is not looked for outside of these.
 SCOPES = frozenset("article aside body blockquote div form main nav section table ul ol dl footer header".split())
+ENDING = frozenset().union(*ENDED_BY.values())
 _NAME = re.compile(r"[a-z]+")
 
 
+def _is_purpose(name: str) -> bool:
+    """Whether a single class, id or role names a part that is no article text."""
+    words = set(_NAME.findall(name))
+    return not LEFT_OUT_NAMES.isdisjoint(words) and words <= LEFT_OUT_NAMES | PLAIN_NAMES
+
+
 class PageTree(HTMLParser):
     """Elements of a page in the order in which they begin, and the pieces of text in them."""
 
     def __init__(self, html: str):
         super().__init__()
         self.tags, self.parents, self.out, self.texts = ["html"], [-1], [False], []
-        self.named = [False]
-        self.open = [0]
+        self.named, self.in_article = [False], [False]
+        self.open, self.open_tags = [0], Counter()
         self.feed(html)
         self.close()
         self._leave_out_named()
@@ -64,24 +77,30 @@ class PageTree(HTMLParser):
             if tag in ("br", "hr"):
                 self.texts.append((self.open[-1], " "))
             return
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if tag in ENDING else ():
             name = self.tags[self.open[depth]]
             if tag in ENDED_BY.get(name, ()):
-                del self.open[depth:]
+                self._close_from(depth)
                 break
             if name in SCOPES:
                 break
         parent = self.open[-1]
+        self.open_tags[tag] += 1
+        self.in_article.append(self.in_article[parent] or tag in ("article", "main"))
         self.open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)
-        aside, named = self._is_aside(tag, attrs)
+        aside, named = self._is_aside(tag, attrs, self.in_article[parent])
         self.out.append(self.out[parent] or tag in LEFT_OUT or aside)
         self.named.append(named)
 
-    def _is_aside(self, tag: str, attrs: list[tuple[str, str | None]]) -> tuple[bool, bool]:
+    def _close_from(self, depth: int) -> None:
+        self.open_tags.subtract(self.tags[node] for node in self.open[depth:])
+        del self.open[depth:]
+
+    @staticmethod
+    def _is_aside(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> tuple[bool, bool]:
         """Whether an element is no article text for certain, and whether it is named like that."""
-        in_article = any(self.tags[x] in ("article", "main") for x in self.open)
         named = False
         if tag in ("html", "body", "article", "main"):
             return False, False
@@ -93,8 +112,8 @@ class PageTree(HTMLParser):
             if name == "style" and value and "display:none" in value.replace(" ", "").lower():
                 return True, named
             if name in ("class", "id", "role") and value:
-                words = _NAME.findall(value.lower())
-                named = named or not LEFT_OUT_NAMES.isdisjoint(words) or not in_article and words == ["header"]
+                names = value.lower().split()
+                named = named or any(map(_is_purpose, names)) or not in_article and names == ["header"]
         return False, named
 
     def _leave_out_named(self) -> None:
@@ -115,10 +134,10 @@ class PageTree(HTMLParser):
             self.out[node] = self.out[node] or self.out[self.parents[node]] or self.named[node] and not kept
 
     def handle_endtag(self, tag: str) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
+        for depth in range(len(self.open) - 1, 0, -1) if self.open_tags[tag] else ():
             name = self.tags[self.open[depth]]
             if name == tag:
-                del self.open[depth:]
+                self._close_from(depth)
                 return
             if name in SCOPES and tag not in BLOCKS:
                 return
@@ -165,7 +184,8 @@ def main_text(html: str) -> str:
     """Text of a page's article: its blocks in order with an empty line between, white space within them as one space.
 
     If the densest part lies in an ``article`` or ``main`` element, that is the
-    article as a whole. Top headlines belong to it wherever they stand.
+    article as a whole. If it has no headline of its own, the last top headline
+    before it belongs to it.
     """
     tree = PageTree(html)
     size = len(tree.tags)
@@ -188,10 +208,17 @@ def main_text(html: str) -> str:
         if sums[densest[node]] > sums[densest[parent]]:
             densest[parent] = densest[node]
     chosen = [False] * size
+    inside, above = [False] * size, None
+    for node in range(size):
+        inside[node] = node == whole or node > 0 and inside[tree.parents[node]]
+        if tree.tags[node] == "h1" and not tree.out[node]:
+            above = None if inside[node] else node if node < whole else above
+            if inside[node]:
+                break
     for node in range(size):
         if density[node] and density[node] >= threshold:
             chosen[densest[node]] = True
-        if node == whole or tree.tags[node] == "h1":
+        if node in (whole, above):
             chosen[node] = True
     for node in range(1, size):
         chosen[node] = chosen[node] or chosen[tree.parents[node]]

@@ -54,3 +54,25 @@ def test_whole_pages(spark):
     long = " ".join(["word"] * 50_000)
     rows = spark.createDataFrame([(1, None), (2, f"<p>{long}</p>")], "id int, html string").select("id", extracted("html").alias("t")).collect()
     assert {r.id: r.t for r in rows} == {1: "", 2: long}
+
+
+@pytest.mark.parametrize("name", ["market-share", "search-results-note", "advertising-law", "media-menu-history"])
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_names_that_only_contain_a_word_keep_their_text(name, tag):
+    page = f'<body><nav><a href=x>Home</a></nav><{tag}><p>{ARTICLE}</p><div class="{name}"><p>{ARTICLE} Again.</p></div><p>{ARTICLE}</p></{tag}></body>'
+    assert main_text(page) == f"{ARTICLE}\n\n{ARTICLE} Again.\n\n{ARTICLE}"
+
+
+@pytest.mark.parametrize("name", ["ad", "share-buttons", "related-posts", "newsletter-signup box", "social-links"])
+def test_boxes_in_an_article_go(name):
+    assert main_text(f'<article><p>{ARTICLE}</p><div class="{name}">Do this and that now.</div><p>{ARTICLE}</p></article>') == f"{ARTICLE}\n\n{ARTICLE}"
+
+
+def test_headlines():
+    assert main_text(f"<body><h1>The Daily Site</h1><article><h1>News</h1><p>{ARTICLE}</p></article></body>") == f"News\n\n{ARTICLE}"
+    assert main_text(f"<body><h1>The Daily Site</h1><h1>News</h1><article><p>{ARTICLE}</p></article></body>") == f"News\n\n{ARTICLE}"
+
+
+@pytest.mark.parametrize("tag", ["div", "span", "p", "li"])
+def test_time_grows_with_the_page_and_not_with_its_depth(tag):
+    assert main_text(f"<{tag}>" * 100_000 + "deep" + "</i>" * 100_000) == "deep"
