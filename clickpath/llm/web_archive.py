@@ -23,6 +23,10 @@ REVISIT_BYTES = 1000
 RECORD_URN = "urn:page:"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD_END = "\r\n\r\n"
+#: Records of one payload that are put together in one task.
+RECORDS_PER_TASK = 10_000
+#: Tasks among which the pages of one payload are dealt when they learn its response.
+SALTS = 8
 
 
 def _header_bytes(record_date: str) -> Column:
@@ -58,50 +62,50 @@ def write_archive(pages: DataFrame, path: str, record_date: str = "1970-01-01T00
     facts = pages.select("page_id", "url", F.sha2("payload", 256).alias("digest"), F.sha1("payload").alias("sha1"), F.octet_length("payload").alias("length"))
     # Two unlike payloads under one digest would show in their second digest.
     same = F.when(F.min("sha1") == F.max("sha1"), F.max("page_id")).otherwise(F.raise_error(F.lit("unlike payloads have the same digest")).cast("long"))
-    holders = facts.groupBy("digest").agg(same.alias("holder"))
+    parts = (F.count("*") / RECORDS_PER_TASK).cast("int") + 1
+    holders = facts.groupBy("digest").agg(same.alias("holder"), parts.alias("parts"))
     refers = F.when((F.col("length") >= REVISIT_BYTES) & (F.col("holder") != F.col("page_id")), F.col("holder"))
-    facts.join(holders, "digest").withColumn("refers_to", refers).select("page_id", "digest", _header_bytes(record_date).alias("header")).write.parquet(f"{path}/headers")
-    pages.join(holders.select("digest", F.col("holder").alias("page_id")), "page_id").select("digest", "payload").write.parquet(f"{path}/payloads")
+    told = holders.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    records = facts.withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)).cast("int")).join(told, ["digest", "salt"]).withColumn("refers_to", refers)
+    part = F.pmod(F.xxhash64("page_id", F.lit("part")), "parts").cast("int")
+    records.select("page_id", "digest", part.alias("part"), _header_bytes(record_date).alias("header")).write.parquet(f"{path}/headers")
+    pages.join(holders.select("digest", "parts", F.col("holder").alias("page_id")), "page_id").select("digest", "parts", "payload").write.parquet(f"{path}/payloads")
 
 
-def _checked_payloads(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """page_id, header, payload and record, the bytes of each original WARC record.
+
+    The payload of a revisit is that of the record it refers to; its own record
+    doesn't repeat it. A payload with very many records is read once for every
+    ``RECORDS_PER_TASK`` of them.
+    """
     intact = F.sha2("payload", 256) == F.col("digest")
     payload = F.when(intact, F.col("payload")).otherwise(F.raise_error(F.concat(F.lit("damaged payload "), "digest")).cast("binary"))
-    return spark.read.parquet(f"{path}/payloads").select("digest", payload.alias("payload"))
-
-
-def read_records(spark: SparkSession, path: str) -> DataFrame:
-    """page_id and record, the bytes of each original WARC record."""
-    header = F.col("header").cast("string")
-    payload = F.when(header.startswith("WARC/1.1\r\nWARC-Type: revisit"), F.lit("").cast("binary")).otherwise(F.col("payload"))
-    return (
-        spark.read.parquet(f"{path}/headers")
-        .join(_checked_payloads(spark, path), "digest")
-        .select("page_id", F.concat("header", payload, F.lit(RECORD_END).cast("binary")).alias("record"))
-    )
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    payloads = spark.read.parquet(f"{path}/payloads").select("digest", part.alias("part"), payload.alias("payload"))
+    revisit = F.col("header").cast("string").startswith("WARC/1.1\r\nWARC-Type: revisit")
+    block = F.when(revisit, F.lit("").cast("binary")).otherwise(F.col("payload"))
+    records = spark.read.parquet(f"{path}/headers").join(payloads, ["digest", "part"])
+    return records.select("page_id", "header", "payload", F.concat("header", block, F.lit(RECORD_END).cast("binary")).alias("record"))
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
-    """What the archive says of every page: its url, type and reference from the headers, size and SHA-1 from the payload."""
+    """What the rebuilt record of every page says: url, type and reference, size and SHA-1 of the payload, and its own size."""
     header = F.col("header").cast("string")
     field = lambda pattern: F.nullif(F.regexp_extract(header, pattern, 1), F.lit(""))
-    facts = _checked_payloads(spark, path).select("digest", F.octet_length("payload").cast("long").alias("payload_bytes"), F.sha1("payload").alias("payload_digest"))
-    return (
-        spark.read.parquet(f"{path}/headers")
-        .join(facts, "digest")
-        .select(
-            field(rf"\r\nWARC-Record-ID: <{RECORD_URN}(-?\d+)>").cast("long").alias("page_id"),
-            field(r"\r\nWARC-Target-URI: ([^\r]*)").alias("url"),
-            "payload_bytes",
-            "payload_digest",
-            field(r"\r\nWARC-Type: (\w+)").alias("record_type"),
-            field(rf"\r\nWARC-Refers-To: <{RECORD_URN}(-?\d+)>").cast("long").alias("refers_to"),
-        )
+    return read_records(spark, path).select(
+        field(rf"\r\nWARC-Record-ID: <{RECORD_URN}(-?\d+)>").cast("long").alias("page_id"),
+        field(r"\r\nWARC-Target-URI: ([^\r]*)").alias("url"),
+        F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        field(r"\r\nWARC-Type: (\w+)").alias("record_type"),
+        field(rf"\r\nWARC-Refers-To: <{RECORD_URN}(-?\d+)>").cast("long").alias("refers_to"),
+        F.octet_length("record").cast("long").alias("record_bytes"),
     )
 
 
 def archived_pages(spark: SparkSession, data_root: str) -> DataFrame:
-    """Archive every page in a new folder of the shared workspace and read the archive's index back."""
+    """Archive every page in a new folder of the shared workspace, rebuild all records and tell what they say."""
     path = new_run_dir(spark, "web-archive")
     write_archive(spark.read.parquet(f"{data_root}/pages.parquet"), path)
     return read_index(spark, path).drop("url")

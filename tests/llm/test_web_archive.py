@@ -38,9 +38,20 @@ def test_records_are_whole(spark, archive):
         assert body == (b"" if page_id in (1, -3) else (html or "").encode())
 
 
+def test_a_payload_of_very_many_pages(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(web_archive, "RECORDS_PER_TASK", 7)
+    pages = [(i, "u", LONG) for i in range(40)] + [(50, "u", "short")]
+    web_archive.write_archive(spark.createDataFrame(pages, "page_id long, url string, html string"), str(tmp_path / "many"))
+    rows = web_archive.read_index(spark, str(tmp_path / "many")).collect()
+    assert sorted((r.page_id, r.refers_to) for r in rows) == [(i, 39 if i < 39 else None) for i in range(40)] + [(50, None)]
+    assert {r.payload_bytes for r in rows} == {len(LONG.encode()), 5}
+    records = {r.page_id: len(r.record) for r in web_archive.read_records(spark, str(tmp_path / "many")).collect()}
+    assert all(r.record_bytes == records[r.page_id] for r in rows)
+
+
 def test_damage_is_noticed(spark, archive, tmp_path):
     spark.read.parquet(f"{archive}/headers").write.parquet(f"{tmp_path}/headers")
-    spark.read.parquet(f"{archive}/payloads").selectExpr("digest", "concat(payload, cast('x' as binary)) as payload").write.parquet(f"{tmp_path}/payloads")
+    spark.read.parquet(f"{archive}/payloads").selectExpr("digest", "parts", "concat(payload, cast('x' as binary)) as payload").write.parquet(f"{tmp_path}/payloads")
     with pytest.raises(Exception, match="damaged payload"):
         web_archive.read_records(spark, str(tmp_path)).collect()
 
