@@ -14,6 +14,8 @@ similarity of 0.75 or more. A group is everything reachable over such links.
   Further rounds with other leaders follow while they link much.
 * Leaders only save work. All classes that share a key and are still in
   different groups are then compared with each other, in blocks of bounded size.
+  Classes of a key's largest group are in one group already, so they only meet
+  the key's other classes, of which there are few after the leaders.
   This takes a few bits per shingle: each shingle flips one bit of a map, so two
   maps never differ in more bits than the sets do in shingles. Only pairs that
   may be similar enough by that go on to the comparison of the full sets, and
@@ -36,6 +38,8 @@ SHINGLE_WORDS = 5
 MIN_PERCENT = 75
 #: Another leader is tried if more than one in so many comparisons with the last one linked two groups.
 LINKING = 100
+#: A text is sent to all tasks if at least one in so many documents is a copy of it.
+COMMON = 1000
 #: Classes of one key that are compared with as many others of it at a time.
 BLOCK = 1024
 #: Least number of bits per shingle in a parity map.
@@ -141,22 +145,24 @@ def _parity(texts: pa.Array) -> pa.Array:
 PAIR = "class_id long, leader_id long, group_id long, leader_group long"
 
 
-def possible_links(rows: pa.Table) -> pa.Table:
+def possible_links(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
     """Pairs of classes in different groups whose sizes and parity maps allow enough similarity.
 
-    The rows are one block of a key, or two of which each class is compared with those of the other.
+    The group is (key, low, high), and the rows are these two blocks of the key.
+    Each class is compared with those of the other block. Where the low block
+    is 0, those of the high one are compared with each other too.
     """
+    _, low, high = (x.as_py() for x in group)
     ids, groups, sizes, blocks = (rows[c].to_numpy() for c in ("class_id", "group_id", "n_shingles", "block"))
     maps = [np.frombuffer(m, np.uint64) for m in rows["parity"].to_pylist()]
     words = np.fromiter(map(len, maps), np.int64, len(maps))
-    two_blocks = blocks.min() < blocks.max()
     ones, others = [], []
     for length in np.unique(words).tolist():
         own, wide = np.flatnonzero(words == length), np.flatnonzero(words == 2 * length)
         order = np.concatenate([own, wide])
         # One column per class, so that all steps run along the classes.
         table = np.stack([maps[k] for k in own] + [maps[k][:length] ^ maps[k][length:] for k in wide], axis=1)
-        facing = {b: np.flatnonzero(blocks[order] != b) if two_blocks else np.arange(len(order)) for b in np.unique(blocks[own]).tolist()}
+        facing = {b: np.arange(len(order)) if (low, high) == (0, b) else np.flatnonzero(blocks[order] != b) for b in np.unique(blocks[own]).tolist()}
         tables = {b: (order[at], np.ascontiguousarray(table[:, at])) for b, at in facing.items()}
         for place, one in enumerate(own.tolist()):
             first = np.searchsorted(facing[blocks[one]], place + 1)
@@ -208,6 +214,45 @@ def _with_leaders(keys: DataFrame, priority: Column) -> DataFrame:
     return keys.join(leaders, "key")
 
 
+def _in_blocks(keys: DataFrame) -> DataFrame:
+    """Rows of the keys, dealt so that any two classes of a key and different groups meet in one (key, low, high).
+
+    The first blocks, from 0, hold the key's largest group and the later ones
+    all other classes. Two blocks meet unless both are of the largest group, so
+    copies grow with the number of classes outside it.
+    """
+    largest = (
+        keys.groupBy("key", "group_id")
+        .agg(F.count("*").alias("classes"))
+        .groupBy("key")
+        .agg(F.max(F.struct("classes", "group_id")).alias("most"), F.sum("classes").alias("classes"))
+        .select("key", F.col("most.group_id").alias("largest"), F.ceil(F.col("most.classes") / BLOCK).alias("first"), F.ceil((F.col("classes") - F.col("most.classes")) / BLOCK).alias("later"))
+    )
+    inside, chance, last = F.col("group_id") == F.col("largest"), F.xxhash64("class_id"), F.col("first") + F.col("later") - 1
+    return (
+        keys.select("key", "class_id", "group_id", "n_shingles")
+        .join(largest, "key")
+        .withColumn("block", F.when(inside, F.pmod(chance, "first")).otherwise(F.col("first") + F.pmod(chance, "later")))
+        .withColumn("facing", F.explode(F.array_remove(F.sequence(F.when(inside, F.col("first")).otherwise(0), last), F.col("block"))))
+        .select("key", "class_id", "group_id", "n_shingles", "block", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"))
+    )
+
+
+def _with_class(sketches: DataFrame) -> DataFrame:
+    """(doc_id, n_shingles, class_id) of every document; class_id is the smallest doc_id with the same set.
+
+    Sets with at least one in COMMON documents are fewer than COMMON, so they
+    are sent to all tasks. The copies of such a text need not meet in one.
+    """
+    same_set = ["n_shingles", "set_low", "set_high"]
+    copied = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"), F.count("*").alias("copies")).where("copies > 1")
+    least = sketches.count() / COMMON
+    common = F.broadcast(copied.where(F.col("copies") >= least).drop("copies"))
+    rows = sketches.select("doc_id", *same_set)
+    others = rows.join(common, same_set, "left_anti").join(copied.where(F.col("copies") < least).drop("copies"), same_set, "left")
+    return rows.join(common, same_set).unionByName(others).select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
+
+
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, and component_id, the smallest doc_id of its group.
 
@@ -224,10 +269,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         return spark.read.parquet(f"{folder}/{name}")
 
     sketches = stored(documents.select("doc_id", _sketch("text").alias("s")).select("doc_id", "s.*"), "sketches")
-    same_set = ["n_shingles", "set_low", "set_high"]
-    classes = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("doc_id").alias("class_id"))
-    members = sketches.select("doc_id", *same_set).join(classes, same_set, "left").select("doc_id", "n_shingles", F.coalesce("class_id", "doc_id").alias("class_id"))
-    firsts = sketches.select(F.col("doc_id").alias("class_id"), "n_shingles", "bands").join(classes.select("class_id"), "class_id", "left_semi")
+    members = stored(_with_class(sketches), "members")
+    copies = members.where("doc_id != class_id").select(F.col("doc_id").alias("class_id"))
+    firsts = sketches.where("n_shingles > 0").select(F.col("doc_id").alias("class_id"), "n_shingles", "bands").join(copies, "class_id", "left_anti")
     keys = stored(_distinct_tables(_table_keys(firsts)), "keys")
 
     groups = stored(keys.select("class_id").distinct().withColumn("group_id", F.col("class_id")), "groups")
@@ -262,13 +306,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         keys = keys.where("classes > 2")  # two classes have been compared by now
 
     maps = stored(texts.join(keys.select("class_id").distinct(), "class_id", "left_semi").select("class_id", _parity("text").alias("parity")), "maps")
-    blocks = F.ceil(F.col("classes") / BLOCK)
-    dealt = (
-        keys.select("key", "class_id", "group_id", "n_shingles", F.pmod(F.xxhash64("class_id"), blocks).alias("block"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("facing"))
-        .withColumn("low", F.least("block", "facing"))
-        .withColumn("high", F.greatest("block", "facing"))
-    )
-    possible = dealt.join(maps, "class_id").groupBy("key", "low", "high").applyInArrow(possible_links, PAIR)
+    possible = _in_blocks(keys).join(maps, "class_id").groupBy("key", "low", "high").applyInArrow(possible_links, PAIR)
     _, links = confirmed(possible, "all")
     groups = merge_labels(groups, "group_id", links)
     return members.join(groups, "class_id", "left").select("doc_id", "n_shingles", F.coalesce("group_id", "class_id").alias("component_id"))

@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from documents import prose, table
 
+from clickpath.llm import near_duplicates
 from clickpath.llm.components import smallest_reachable
 from clickpath.llm.near_duplicates import band_hashes, near_duplicate_groups, parity_maps, possible_links, shingle_sets, without_near_duplicates
 
@@ -57,8 +58,10 @@ def _hashed(text):
     return shingle_sets(np.frombuffer(text.encode(), np.uint8), np.array([0, len(text)]))
 
 
-def test_links_within_a_large_family(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 16])
+def test_links_within_a_large_family(spark, monkeypatch, block):
     """All texts share all keys, so only comparisons can tell the 20 linked pairs from the 60 texts that are too far from any other."""
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     words = prose(1, 800).split()
     bands = band_hashes(*_hashed(" ".join(words)))
 
@@ -94,11 +97,12 @@ def test_no_similar_pair_is_ruled_out(blocks):
     assert len(set(lengths.tolist())) > 1
     stops = np.cumsum(lengths)
     ids = np.arange(len(texts))
-    rows = pa.table({"class_id": ids, "group_id": ids, "n_shingles": sizes, "block": ids % blocks, "parity": [data[b - n : b].tobytes() for b, n in zip(stops, lengths)]})
+    rows = pa.table({"class_id": ids, "group_id": ids, "n_shingles": sizes, "block": ids % blocks + 1, "parity": [data[b - n : b].tobytes() for b, n in zip(stops, lengths)]})
     found = []
-    for low in range(blocks):
-        for high in range(low, blocks):
-            pairs = possible_links(rows.filter(pa.array((ids % blocks == low) | (ids % blocks == high))))
+    for high in range(1, blocks + 1):
+        for low in range(high):
+            group = tuple(pa.scalar(x) for x in (7, low, high))
+            pairs = possible_links(group, rows.filter(pa.array(np.isin(ids % blocks + 1, [low, high]))))
             found += [(min(a, b), max(a, b)) for a, b in zip(pairs["class_id"].to_pylist(), pairs["leader_id"].to_pylist())]
     similar = {(i, j) for j in range(len(texts)) for i in range(j) if 100 * len(set(hashed[i]) & set(hashed[j])) >= 75 * len(set(hashed[i]) | set(hashed[j]))}
     assert similar and similar <= set(found)
@@ -113,3 +117,22 @@ def test_long_chains_have_one_root(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, 101), (100, 102), (7, 7)]
     got = {r.node: r.root for r in smallest_reachable(spark.createDataFrame(links, "one long, other long")).collect()}
     assert got == {**{i: 0 for i in range(1, 41)}, 101: 100, 102: 100}
+
+
+def test_every_two_groups_of_a_key_meet_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    members = {1: [0] * 20 + [1, 2, 3] + [4] * 6, 2: [5, 6], 3: [7] * 9 + [8]}
+    rows = [(key, 100 * key + i, group, 9) for key, groups in members.items() for i, group in enumerate(groups)]
+    dealt = near_duplicates._in_blocks(spark.createDataFrame(rows, "key long, class_id long, group_id long, n_shingles long")).collect()
+    tasks = {}
+    for r in dealt:
+        tasks.setdefault((r.key, r.low, r.high), []).append(r)
+    met = [
+        (a.class_id, b.class_id)
+        for (_, low, _), task in tasks.items()
+        for a in task
+        for b in task
+        if a.class_id < b.class_id and a.group_id != b.group_id and (a.block != b.block or low == 0)
+    ]
+    assert sorted(met) == sorted((a, b) for k, a, g, _ in rows for l, b, h, _ in rows if k == l and a < b and g != h)
+    assert sum(r.group_id == 0 for r in dealt) == 20 * 3  # three blocks hold the nine other classes
