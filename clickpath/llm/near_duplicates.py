@@ -19,13 +19,15 @@ similarity of 0.75 or more. A group is everything reachable over such links.
   This takes a few bits per shingle: each shingle flips one bit of a map, so two
   maps never differ in more bits than the sets do in shingles. Only pairs that
   may be similar enough by that go on to the comparison of the full sets, and
-  none that is similar enough is missed.
+  none that is similar enough is missed. Similar classes share dozens of keys,
+  so a pair counts only in the key of the first left and right band it shares.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, BooleanType, LongType, StructField, StructType
@@ -150,10 +152,13 @@ def possible_links(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
 
     The group is (key, low, high), and the rows are these two blocks of the key.
     Each class is compared with those of the other block. Where the low block
-    is 0, those of the high one are compared with each other too.
+    is 0, those of the high one are compared with each other too. Of all keys
+    that a pair shares, only one returns it.
     """
     _, low, high = (x.as_py() for x in group)
     ids, groups, sizes, blocks = (rows[c].to_numpy() for c in ("class_id", "group_id", "n_shingles", "block"))
+    bands = pc.list_flatten(rows["bands"]).to_numpy().reshape(-1, 2, BANDS)
+    places = np.unpackbits(np.array(rows["places"][0].as_py(), np.int64).view(np.uint8), bitorder="little")
     maps = [np.frombuffer(m, np.uint64) for m in rows["parity"].to_pylist()]
     words = np.fromiter(map(len, maps), np.int64, len(maps))
     ones, others = [], []
@@ -171,16 +176,18 @@ def possible_links(group: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
             apart = np.maximum(apart, np.abs(sizes[rest] - sizes[one]))
             # Similar sets differ in at most this share of their summed sizes.
             alike = (apart * (100 + MIN_PERCENT) <= (sizes[rest] + sizes[one]) * (100 - MIN_PERCENT)) & (groups[rest] != groups[one])
-            others.append(rest[alike])
+            found = rest[alike]
+            left, right = (bands[found] == bands[one]).argmax(axis=2).T
+            others.append(found[places[left * BANDS + right] == 1])
             ones.append(np.full(len(others[-1]), one))
     one, other = np.concatenate(ones), np.concatenate(others)
     return pa.table({"class_id": ids[one], "leader_id": ids[other], "group_id": groups[one], "leader_group": groups[other]})
 
 
 def _table_keys(classes: DataFrame) -> DataFrame:
-    """(class_id, n_shingles, weight, key) for all pairs of a left and a right band that other classes share too.
+    """(class_id, n_shingles, weight, key, place) for all pairs of a left and a right band that other classes share too.
 
-    The weight says how common a class's bands are. A band that no other class
+    The place numbers the pairs of bands. The weight says how common a class's bands are. A band that no other class
     has can't be part of a shared key, so most documents end here.
     """
     bands = classes.select("class_id", "n_shingles", F.posexplode("bands").alias("place", "band")).select(
@@ -192,15 +199,20 @@ def _table_keys(classes: DataFrame) -> DataFrame:
     return (
         kept.select("class_id", "n_shingles", "weight", F.explode(F.filter("bands", lambda b: b < border)).alias("left"), F.filter("bands", lambda b: b >= border).alias("rights"))
         .select("class_id", "n_shingles", "weight", "left", F.explode("rights").alias("right"))
-        .select("class_id", "n_shingles", "weight", F.xxhash64("left", "right").alias("key"))
+        .select("class_id", "n_shingles", "weight", F.xxhash64("left", "right").alias("key"), (F.shiftright("left", 58) * BANDS + F.shiftright("right", 58) - BANDS).alias("place"))
     )
 
 
 def _distinct_tables(keys: DataFrame) -> DataFrame:
-    """Only one of the keys that the same classes share; two similar documents alone have dozens in common."""
+    """Only one of the keys that the same classes share; two similar documents alone have dozens in common.
+
+    The bits of places tell which pairs of bands it stands for.
+    """
     members = [F.bit_xor(F.xxhash64(F.lit(seed), F.col("class_id"))).alias(f"members_{seed}") for seed in (1, 2)]
-    shared = keys.groupBy("key").agg(F.count("*").alias("classes"), *members).where("classes > 1")
-    return keys.join(shared.groupBy("classes", "members_1", "members_2").agg(F.min("key").alias("key")).select("key"), "key", "left_semi")
+    shared = keys.groupBy("key").agg(F.count("*").alias("classes"), F.min("place").alias("place"), *members).where("classes > 1")
+    bits = [F.bit_or(F.expr(f"if(place div 64 = {k}, shiftleft(1L, int(place % 64)), 0L)")) for k in range(-(-(BANDS**2) // 64))]
+    tables = shared.groupBy("classes", "members_1", "members_2").agg(F.min("key").alias("key"), F.array(*bits).alias("places"))
+    return keys.drop("place").join(tables.select("key", "places"), "key")
 
 
 def _with_leaders(keys: DataFrame, priority: Column) -> DataFrame:
@@ -230,11 +242,11 @@ def _in_blocks(keys: DataFrame) -> DataFrame:
     )
     inside, chance, last = F.col("group_id") == F.col("largest"), F.xxhash64("class_id"), F.col("first") + F.col("later") - 1
     return (
-        keys.select("key", "class_id", "group_id", "n_shingles")
+        keys.select("key", "places", "class_id", "group_id", "n_shingles")
         .join(largest, "key")
         .withColumn("block", F.when(inside, F.pmod(chance, "first")).otherwise(F.col("first") + F.pmod(chance, "later")))
         .withColumn("facing", F.explode(F.array_remove(F.sequence(F.when(inside, F.col("first")).otherwise(0), last), F.col("block"))))
-        .select("key", "class_id", "group_id", "n_shingles", "block", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"))
+        .select("key", "places", "class_id", "group_id", "n_shingles", "block", F.least("block", "facing").alias("low"), F.greatest("block", "facing").alias("high"))
     )
 
 
@@ -297,7 +309,7 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     turn = 0
     while True:
         priority = F.xxhash64("class_id", F.lit(turn)) if turn else F.col("weight")
-        keys = stored(_with_leaders(keys.select("class_id", "n_shingles", "weight", "key").join(groups, "class_id"), priority), f"keys-{turn}")
+        keys = stored(_with_leaders(keys.select("class_id", "n_shingles", "weight", "key", "places").join(groups, "class_id"), priority), f"keys-{turn}")
         pairs, links = confirmed(keys.where(apart & near).select(pair), str(turn))
         if turn and links.count() * LINKING <= pairs.count():
             break  # comparing all finds these few links again
@@ -305,7 +317,8 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
         groups = stored(merge_labels(groups, "group_id", links), f"groups-{turn}")
         keys = keys.where("classes > 2")  # two classes have been compared by now
 
-    maps = stored(texts.join(keys.select("class_id").distinct(), "class_id", "left_semi").select("class_id", _parity("text").alias("parity")), "maps")
+    maps = texts.join(keys.select("class_id").distinct(), "class_id", "left_semi").select("class_id", _parity("text").alias("parity"))
+    maps = stored(maps.join(firsts.select("class_id", "bands"), "class_id"), "maps")
     possible = _in_blocks(keys).join(maps, "class_id").groupBy("key", "low", "high").applyInArrow(possible_links, PAIR)
     _, links = confirmed(possible, "all")
     groups = merge_labels(groups, "group_id", links)

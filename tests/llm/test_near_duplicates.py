@@ -98,6 +98,7 @@ def test_no_similar_pair_is_ruled_out(blocks):
     stops = np.cumsum(lengths)
     ids = np.arange(len(texts))
     rows = pa.table({"class_id": ids, "group_id": ids, "n_shingles": sizes, "block": ids % blocks + 1, "parity": [data[b - n : b].tobytes() for b, n in zip(stops, lengths)]})
+    rows = rows.append_column("bands", pa.array([[0] * 2 * near_duplicates.BANDS] * len(texts))).append_column("places", pa.array([[1, 0, 0]] * len(texts)))
     found = []
     for high in range(1, blocks + 1):
         for low in range(high):
@@ -122,8 +123,8 @@ def test_long_chains_have_one_root(spark):
 def test_every_two_groups_of_a_key_meet_once(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 4)
     members = {1: [0] * 20 + [1, 2, 3] + [4] * 6, 2: [5, 6], 3: [7] * 9 + [8]}
-    rows = [(key, 100 * key + i, group, 9) for key, groups in members.items() for i, group in enumerate(groups)]
-    dealt = near_duplicates._in_blocks(spark.createDataFrame(rows, "key long, class_id long, group_id long, n_shingles long")).collect()
+    rows = [(key, 100 * key + i, group, 9, [1, 0, 0]) for key, groups in members.items() for i, group in enumerate(groups)]
+    dealt = near_duplicates._in_blocks(spark.createDataFrame(rows, "key long, class_id long, group_id long, n_shingles long, places array<long>")).collect()
     tasks = {}
     for r in dealt:
         tasks.setdefault((r.key, r.low, r.high), []).append(r)
@@ -134,5 +135,29 @@ def test_every_two_groups_of_a_key_meet_once(spark, monkeypatch):
         for b in task
         if a.class_id < b.class_id and a.group_id != b.group_id and (a.block != b.block or low == 0)
     ]
-    assert sorted(met) == sorted((a, b) for k, a, g, _ in rows for l, b, h, _ in rows if k == l and a < b and g != h)
+    assert sorted(met) == sorted((a, b) for k, a, g, *_ in rows for l, b, h, *_ in rows if k == l and a < b and g != h)
     assert sum(r.group_id == 0 for r in dealt) == 20 * 3  # three blocks hold the nine other classes
+
+
+def test_one_key_returns_a_pair():
+    base = prose(4, 200)
+    hashed = [_hashed(_edited(base, 2, k)) for k in range(12)]
+    shingles, sizes = (np.concatenate(x) for x in zip(*hashed))
+    data, lengths = parity_maps(shingles, sizes)
+    bands, ids = band_hashes(shingles, sizes).view(np.int64), np.arange(12)
+    maps = [x.tobytes() for x in np.split(data, np.cumsum(lengths)[:-1])]
+    found, shared = [], 0
+    for place in range(near_duplicates.BANDS**2):
+        left, right = place // near_duplicates.BANDS, near_duplicates.BANDS + place % near_duplicates.BANDS
+        places = [(1 << place % 64 if place // 64 == k else 0) for k in range(3)]
+        places = [x - (1 << 64) if x >> 63 else x for x in places]
+        _, key = np.unique(bands[:, [left, right]], axis=0, return_inverse=True)
+        for k in range(key.max() + 1):
+            at = np.flatnonzero(key.ravel() == k)
+            if len(at) > 1:
+                shared += len(at) * (len(at) - 1) // 2
+                rows = {"class_id": at, "group_id": at, "n_shingles": sizes[at], "block": ids[at] * 0 + 1, "parity": [maps[i] for i in at], "bands": bands[at].tolist(), "places": [places] * len(at)}
+                pairs = possible_links(tuple(pa.scalar(x) for x in (k, 0, 1)), pa.table(rows))
+                found += [tuple(sorted(p)) for p in zip(pairs["class_id"].to_pylist(), pairs["leader_id"].to_pylist())]
+    assert shared > 10 * len(found)
+    assert sorted(found) == [(i, j) for i in range(12) for j in range(i + 1, 12)]
