@@ -19,9 +19,11 @@ Results are the same in any order of redeliveries.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,27 +59,40 @@ def read_pageview_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMA).parquet(table_path)
 
 
+def _present_keys(spark: SparkSession, table_path: str, dates: list[dt.date]) -> DataFrame | None:
+    """``view_date`` and id of the rows that the table has for these dates, or None if it has none of the dates.
+
+    Only the folders of the dates are listed, so the cost follows the batch and not the age of the table.
+    """
+    folders = f"{table_path}/view_date={{{','.join(map(str, dates))}}}"
+    try:
+        return spark.read.schema(TABLE_SCHEMA).option("basePath", table_path).parquet(folders).select("view_date", KEY)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+
+
 def merge_rows(spark: SparkSession, batch: DataFrame, table_path: str) -> int:
     """Append the batch's pageviews whose id is not yet in the table; returns the rows added.
 
     Exact repeats are written once. The anti-join reads only the table
     partitions of the batch's own dates: ids of a day live in that day's
-    ``view_date`` partition, and a batch spans a handful of dates.
+    ``view_date`` partition. The new rows are put in order of date and id before
+    they are written, so a date gets about one file per batch instead of one
+    from every task.
     """
     table_path = table_path.rstrip("/")
-    rows = batch.select(*[f.name for f in PAGEVIEWS_SCHEMA.fields]).distinct().withColumn("view_date", F.to_date("created_at"))
-    if path_exists(spark, table_path):
-        dates = [r["view_date"] for r in rows.select("view_date").distinct().collect()]
-        present = read_pageview_table(spark, table_path).where(F.col("view_date").isin(dates)).select("view_date", KEY)
+    rows = batch.select(*[f.name for f in PAGEVIEWS_SCHEMA.fields]).withColumn("view_date", F.to_date("created_at"))
+    dates = [r["view_date"] for r in rows.select("view_date").distinct().collect() if r["view_date"] is not None]
+    rows = rows.distinct()
+    present = _present_keys(spark, table_path, dates) if dates else None
+    if present is not None:
         rows = rows.join(present, ["view_date", KEY], "left_anti")
-    rows = rows.persist()
-    try:
-        added = rows.count()
-        if added:
-            rows.write.mode("append").partitionBy("view_date").parquet(table_path)
-    finally:
-        rows.unpersist()
-    return added
+    added = Observation()
+    rows = rows.repartitionByRange("view_date", KEY).observe(added, F.count(F.lit(1)).alias("rows"))
+    rows.write.mode("append").partitionBy("view_date").parquet(table_path)
+    return added.get["rows"]
 
 
 def append_batches(spark: SparkSession, deliveries: Sequence[tuple[str, str]], table_path: str) -> int:

@@ -102,6 +102,16 @@ def test_appends_are_idempotent_and_resume(spark, tmp_path):
     assert sorted(r.batch_id for r in read_ledger(spark, table).collect()) == ["d1", "d1-again", "d2"]
 
 
+def test_append_writes_about_one_file_per_date(spark, tmp_path):
+    table, days = tmp_path / "table", 30
+    rows = [(i, T0 + dt.timedelta(days=i % days), i, "/home") for i in range(40 * days)]
+    batch = spark.createDataFrame(rows, PAGEVIEWS_SCHEMA)
+    assert merge_rows(spark, batch, str(table)) == len(rows)
+    assert len(list(table.glob("view_date=*/*.parquet"))) <= days + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert merge_rows(spark, batch, str(table)) == 0
+    assert read_pageview_table(spark, str(table)).count() == len(rows)
+
+
 def test_load_fails_if_any_file_has_another_schema(spark, tmp_path):
     raw = str(tmp_path / "raw_mixed")
     _sessions(spark).coalesce(1).write.parquet(raw)
