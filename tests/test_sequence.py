@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from clickpath.operators.sequence import distinct_views, sliced, with_high_water, with_successor
 
@@ -53,6 +54,15 @@ def test_successor_matches_brute_force(spark, many_slices):
     assert got == want
 
 
+def test_slices_do_not_grow_with_the_table(spark):
+    rows = spark.range(0, 300_000, 1, 4).selectExpr("id % 7 AS key", "id")
+    slices = sliced(rows, "key", "id").groupBy("_slice").agg(F.count("*").alias("n"), F.min(F.struct("key", "id")).alias("lo"), F.max(F.struct("key", "id")).alias("hi"))
+    found = slices.orderBy("_slice").collect()
+    assert sum(r.n for r in found) == 300_000
+    assert max(r.n for r in found) <= 65_536
+    assert all(a.hi < b.lo for a, b in zip(found, found[1:]))
+
+
 def test_high_water_matches_brute_force_with_sparse_ids(spark, many_slices):
     rng = random.Random(5)
     ids = list(range(1, 300)) + [10**12 + i for i in range(50)]  # a dense block and a far cluster
