@@ -139,3 +139,11 @@ def test_every_visitor_gets_one_segment(spark, sf_small):
     users = spark.read.parquet(os.path.join(sf_small, "website_sessions.parquet")).select("user_id").distinct().count()
     assert seg.count() == users == seg.select("user_id").distinct().count()
     assert seg.where((F.col("segment") < 0) | (F.col("segment") >= models.SEGMENTS)).count() == 0
+
+
+def test_no_task_of_the_segments_holds_too_many_visitors(spark, monkeypatch):
+    monkeypatch.setattr(models, "VISITORS_PER_TASK", 1_000)
+    profiles = models._in_small_parts(spark.range(0, 20_000, 1, 2).withColumnRenamed("id", "user_id").checkpoint())
+    held = profiles.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in held) == 20_000
+    assert max(r["count"] for r in held) < 1_500
