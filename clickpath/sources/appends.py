@@ -78,9 +78,9 @@ def merge_rows(spark: SparkSession, batch: DataFrame, table_path: str) -> int:
 
     Exact repeats are written once. The anti-join reads only the table
     partitions of the batch's own dates: ids of a day live in that day's
-    ``view_date`` partition. The new rows are put in order of date and id before
-    they are written, so a date gets about one file per batch instead of one
-    from every task.
+    ``view_date`` partition. The new rows are gathered by date before they are
+    written, so a date gets about one file per batch instead of one from every
+    task. Dates with very many rows are split over several tasks.
     """
     table_path = table_path.rstrip("/")
     rows = batch.select(*[f.name for f in PAGEVIEWS_SCHEMA.fields]).withColumn("view_date", F.to_date("created_at"))
@@ -90,7 +90,7 @@ def merge_rows(spark: SparkSession, batch: DataFrame, table_path: str) -> int:
     if present is not None:
         rows = rows.join(present, ["view_date", KEY], "left_anti")
     added = Observation()
-    rows = rows.repartitionByRange("view_date", KEY).observe(added, F.count(F.lit(1)).alias("rows"))
+    rows = rows.hint("rebalance", "view_date").observe(added, F.count(F.lit(1)).alias("rows"))
     rows.write.mode("append").partitionBy("view_date").parquet(table_path)
     return added.get["rows"]
 

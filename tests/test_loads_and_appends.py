@@ -112,6 +112,18 @@ def test_append_writes_about_one_file_per_date(spark, tmp_path):
     assert read_pageview_table(spark, str(table)).count() == len(rows)
 
 
+def test_append_writes_new_rows_without_reading_them_first(spark, tmp_path):
+    rows = [(i, T0 + dt.timedelta(days=i % 30), i, "/home") for i in range(1_200)]
+    batch, context = spark.createDataFrame(rows, PAGEVIEWS_SCHEMA), spark.sparkContext
+    context.setJobGroup("append", "one append")
+    try:
+        assert merge_rows(spark, batch, str(tmp_path / "table")) == len(rows)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # Two jobs find the dates; the new rows take one to remove repeats, one to gather them by date and one to write.
+    assert len(context.statusTracker().getJobIdsForGroup("append")) <= 5
+
+
 def test_load_fails_if_any_file_has_another_schema(spark, tmp_path):
     raw = str(tmp_path / "raw_mixed")
     _sessions(spark).coalesce(1).write.parquet(raw)
